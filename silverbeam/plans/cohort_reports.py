@@ -90,8 +90,13 @@ def new_members_by_location(members: DataFrame) -> DataFrame:
     ).orderBy("country", "state", "city", "anio")
 
 
-def build_silver(spark: SparkSession, members: DataFrame, silver_root: str) -> dict[str, str]:
-    """Write the three silver tables under ``silver_root``; return name -> path."""
+def build_silver(
+    spark: SparkSession, members: DataFrame, silver_root: str, on_step=None
+) -> dict[str, str]:
+    """Write the three silver tables under ``silver_root``; return name -> path.
+
+    ``on_step`` (optional) is called with ``"silver:<name>"`` before each write.
+    """
     prefix = f"silver_{uuid.uuid4().hex[:8]}_"
     reports = {
         CITY_TABLE: new_members_by_city(members),
@@ -100,6 +105,8 @@ def build_silver(spark: SparkSession, members: DataFrame, silver_root: str) -> d
     }
     paths = {}
     for name, report in reports.items():
+        if on_step is not None:
+            on_step(f"silver:{name}")
         path = os.path.join(silver_root, name)
         write_table(report, path)
         paths[name] = path
