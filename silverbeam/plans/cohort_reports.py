@@ -322,6 +322,37 @@ def member_retention_by_cohort_job(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def new_groups_by_city_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups created per (country, city) and year: the cohort of groups.
+
+    Group ids are unique in the group table, so each group counts once, in the
+    year of its ``created`` time.
+    """
+    groups = read_named(spark, tables_dir, "community_groups")
+    return new_entities(groups, ["country", "city"], entity="group_id", ts="created", count_name="new_groups")
+
+
+def rejoin_rate_by_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group: distinct members, members who joined it at more than one
+    distinct time (rejoins), and their share.
+
+    Exact repeated rows do not make a rejoin; only a later, different join
+    time of the same member and group does.
+    """
+    members = read_named(spark, tables_dir, "members").where(
+        F.col("member_id").isNotNull() & F.col("joined").isNotNull()
+    )
+    joins = members.groupBy("group_id", "member_id").agg(F.countDistinct("joined").alias("times"))
+    return (
+        joins.groupBy("group_id")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.count(F.when(F.col("times") > 1, 1)).alias("rejoiners"),
+        )
+        .withColumn("rejoin_share", F.col("rejoiners") / F.col("members"))
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results in plain SQL, for cross-checking with another engine.
 # Each statement reads tables registered under their own names.
@@ -456,3 +487,18 @@ SELECT CAST(year(first_joined) AS INTEGER) AS anio, count(*) AS members,
 FROM p WHERE first_joined IS NOT NULL
 GROUP BY 1
 """
+
+NEW_GROUPS_BY_CITY_YEAR_SQL = """
+SELECT country, city, CAST(year(created) AS INTEGER) AS anio, count(group_id) AS new_groups
+FROM (SELECT country, city, group_id, min(created) AS created FROM community_groups
+      GROUP BY country, city, group_id)
+GROUP BY 1, 2, 3
+"""
+
+REJOIN_RATE_BY_GROUP_SQL = """
+WITH j AS (SELECT group_id, member_id, count(DISTINCT joined) AS times FROM members
+           WHERE member_id IS NOT NULL AND joined IS NOT NULL GROUP BY group_id, member_id)
+SELECT group_id, count(*) AS members, count(*) FILTER (WHERE times > 1) AS rejoiners,
+       count(*) FILTER (WHERE times > 1) / count(*) AS rejoin_share
+FROM j GROUP BY group_id
+"""

@@ -128,6 +128,8 @@ def test_text_times_are_cast_not_compared_as_text(spark):
         (cr.top_groups_by_new_members_job, cr.TOP_GROUPS_BY_NEW_MEMBERS_SQL),
         (cr.top_cities_per_country_job, cr.TOP_CITIES_PER_COUNTRY_SQL),
         (cr.member_retention_by_cohort_job, cr.MEMBER_RETENTION_BY_COHORT_SQL),
+        (cr.new_groups_by_city_year_job, cr.NEW_GROUPS_BY_CITY_YEAR_SQL),
+        (cr.rejoin_rate_by_group_job, cr.REJOIN_RATE_BY_GROUP_SQL),
     ],
 )
 def test_reports_match_sql_on_odd_rows(spark, data_root, job, sql):
