@@ -36,17 +36,28 @@ POINTER = "_current"
 SLOTS = ("_slot-0", "_slot-1")
 
 
-def current_slot(path: str) -> str | None:
-    """Name of the committed slot of the table at ``path``, or None."""
+def _pointer(path: str) -> list[str]:
     pointer = os.path.join(to_local_path(path), POINTER)
     try:
         with open(pointer, encoding="utf-8") as fh:
-            name = fh.read().strip()
+            return fh.read().splitlines()
     except (FileNotFoundError, NotADirectoryError):
-        return None
+        return []
+
+
+def current_slot(path: str) -> str | None:
+    """Name of the committed slot of the table at ``path``, or None."""
+    lines = _pointer(path)
+    name = lines[0].strip() if lines else None
     return name if name in SLOTS else None
 
 
+def current_note(path: str) -> str | None:
+    """The note committed with the current contents (see ``write_table``), or None."""
+    lines = _pointer(path)
+    return lines[1] if len(lines) > 1 and current_slot(path) else None
+
+
 def current_location(path: str) -> str:
     """Folder holding the committed data of the table at ``path``.
 
@@ -57,12 +68,14 @@ def current_location(path: str) -> str:
     return os.path.join(path, slot) if slot else path
 
 
-def _commit(path: str, slot: str) -> None:
+def _commit(path: str, slot: str, note: str | None) -> None:
     local = to_local_path(path)
     os.makedirs(local, exist_ok=True)
     staged = os.path.join(local, f".{POINTER}.{uuid.uuid4().hex}")
     with open(staged, "w", encoding="utf-8") as fh:
         fh.write(slot + "\n")
+        if note is not None:
+            fh.write(note.replace("\n", " ") + "\n")
         fh.flush()
         os.fsync(fh.fileno())
     os.replace(staged, os.path.join(local, POINTER))
@@ -73,10 +86,13 @@ def write_table(
     path: str,
     format: str = "parquet",
     options: dict[str, str] | None = None,
+    note: str | None = None,
 ) -> str:
     """Replace the table at ``path`` with ``df``; return the committed data folder.
 
-    Missing parent folders are created. With ``format="delta"`` the write is a
+    ``note`` (one line) is committed atomically with the contents and read
+    back with :func:`current_note`; streaming sinks record the last applied
+    micro-batch there. Missing parent folders are created. With ``format="delta"`` the write is a
     plain Delta overwrite with schema replacement, since Delta commits
     atomically by itself.
     """
@@ -88,5 +104,5 @@ def write_table(
     target = SLOTS[1] if active == SLOTS[0] else SLOTS[0]
     location = os.path.join(path, target)
     writer.save(location)
-    _commit(path, target)
+    _commit(path, target, note)
     return location
