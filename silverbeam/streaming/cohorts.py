@@ -97,7 +97,8 @@ def _delta_function(n_places: int):
             new = batch_min
             rows.append((*place, _year(new), 1, counted))
         state.update((new is not None, new if new is not None else 0))
-        yield pd.DataFrame(rows, columns=[*(f"p{i}" for i in range(n_places)), "anio", "pairs", "members"])
+        if rows:
+            yield pd.DataFrame(rows, columns=[*(f"p{i}" for i in range(n_places)), "anio", "pairs", "members"])
 
     return update
 
