@@ -95,13 +95,19 @@ def build_silver(
 ) -> dict[str, str]:
     """Write the three silver tables under ``silver_root``; return name -> path.
 
-    ``on_step`` (optional) is called with ``"silver:<name>"`` before each write.
+    The earliest join per (country, state, city, member) is computed once –
+    the only aggregation over all membership rows – and checkpointed; the
+    three reports are derived from it (the city reports take the minimum
+    over country and state, which gives the same earliest join per city and
+    member). ``on_step`` (optional) is called with ``"silver:<name>"``
+    before each write.
     """
     prefix = f"silver_{uuid.uuid4().hex[:8]}_"
+    places = first_seen(members, ["country", "state", "city"]).checkpoint()
     reports = {
-        CITY_TABLE: new_members_by_city(members),
-        CITY_SQL_TABLE: new_members_by_city_sql(spark, members, prefix),
-        LOCATION_TABLE: new_members_by_location(members),
+        CITY_TABLE: new_members_by_city(places),
+        CITY_SQL_TABLE: new_members_by_city_sql(spark, places, prefix),
+        LOCATION_TABLE: new_members_by_location(places),
     }
     paths = {}
     for name, report in reports.items():
