@@ -1,20 +1,24 @@
 """Replacing a stored table without ever exposing a half-written one.
 
-A table written by :func:`write_table` is a folder holding two data slots,
-``_slot-0`` and ``_slot-1``, and a one-line ``_current`` file naming the slot
-that holds the committed contents. A write goes to the slot that is *not*
-current (Spark's overwrite replaces what that slot held), and only after the
-Spark job has succeeded is ``_current`` replaced, with an atomic rename. So:
+A table written by :func:`write_table` is a folder holding three data slots
+(``_slot-0`` to ``_slot-2``), a ``_current`` file naming the slot that holds
+the committed contents, and optionally a ``_pinned`` file naming a slot that
+a serving table still reads (see :func:`pin_slot`). A write goes to a slot
+that is neither current nor pinned (Spark's overwrite replaces what that slot
+held), and only after the Spark job has succeeded is ``_current`` replaced,
+with an atomic rename. So:
 
 * a write that fails part-way leaves the previous contents readable;
 * a table computed from the same path can be written back, because the job
-  reads one slot and writes the other;
+  reads one slot and writes another;
+* a serving table published over an earlier version keeps reading complete
+  data even when later writes happen before it is published again;
 * the schema is replaced along with the data;
-* the previous version stays in the idle slot as the only older copy and is
-  overwritten by the next write; readers never see it.
+* older versions stay in the idle slots and are overwritten by later writes;
+  readers of the table never see them.
 
-Both slot names start with ``_`` so a plain Spark read of the folder finds no
-data files instead of mixing two versions; use
+Slot names start with ``_`` so a plain Spark read of the folder finds no
+data files instead of mixing versions; use
 :func:`silverbeam.sources.tables.read_table` or :func:`current_location`.
 
 The pointer file is written through the local file API, so table roots must
@@ -33,18 +37,28 @@ from pyspark.sql import DataFrame
 from silverbeam.workspace import to_local_path
 
 POINTER = "_current"
-SLOTS = ("_slot-0", "_slot-1")
+PIN = "_pinned"
+SLOTS = ("_slot-0", "_slot-1", "_slot-2")
 
 
-def _pointer(path: str) -> list[str]:
-    pointer = os.path.join(to_local_path(path), POINTER)
+def _read_lines(path: str, name: str) -> list[str]:
     try:
-        with open(pointer, encoding="utf-8") as fh:
+        with open(os.path.join(to_local_path(path), name), encoding="utf-8") as fh:
             return fh.read().splitlines()
     except (FileNotFoundError, NotADirectoryError):
         return []
 
 
+def _pointer(path: str) -> list[str]:
+    return _read_lines(path, POINTER)
+
+
+def pinned_slot(path: str) -> str | None:
+    """Slot a serving table was last published over, or None."""
+    lines = _read_lines(path, PIN)
+    return lines[0].strip() if lines and lines[0].strip() in SLOTS else None
+
+
 def current_slot(path: str) -> str | None:
     """Name of the committed slot of the table at ``path``, or None."""
     lines = _pointer(path)
@@ -68,17 +82,26 @@ def current_location(path: str) -> str:
     return os.path.join(path, slot) if slot else path
 
 
-def _commit(path: str, slot: str, note: str | None) -> None:
+def _replace_file(path: str, name: str, lines: list[str]) -> None:
     local = to_local_path(path)
     os.makedirs(local, exist_ok=True)
-    staged = os.path.join(local, f".{POINTER}.{uuid.uuid4().hex}")
+    staged = os.path.join(local, f".{name}.{uuid.uuid4().hex}")
     with open(staged, "w", encoding="utf-8") as fh:
-        fh.write(slot + "\n")
-        if note is not None:
-            fh.write(note.replace("\n", " ") + "\n")
+        fh.write("".join(line.replace("\n", " ") + "\n" for line in lines))
         fh.flush()
         os.fsync(fh.fileno())
-    os.replace(staged, os.path.join(local, POINTER))
+    os.replace(staged, os.path.join(local, name))
+
+
+def _commit(path: str, slot: str, note: str | None) -> None:
+    _replace_file(path, POINTER, [slot] if note is None else [slot, note])
+
+
+def pin_slot(path: str, slot: str) -> None:
+    """Mark ``slot`` as read by a serving table; writes avoid it until another
+    slot is pinned."""
+    if slot in SLOTS:
+        _replace_file(path, PIN, [slot])
 
 
 def write_table(
@@ -100,8 +123,8 @@ def write_table(
     if format == "delta":
         writer.option("overwriteSchema", "true").save(path)
         return path
-    active = current_slot(path)
-    target = SLOTS[1] if active == SLOTS[0] else SLOTS[0]
+    busy = {current_slot(path), pinned_slot(path)}
+    target = next(slot for slot in SLOTS if slot not in busy)
     location = os.path.join(path, target)
     writer.save(location)
     _commit(path, target, note)

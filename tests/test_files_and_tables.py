@@ -291,3 +291,32 @@ def test_stopped_refresh_keeps_served_tables_complete(spark, tmp_dir):
         assert spark.table(f"stop_test.{name}").count() == 1
     done = {r.table_name: r.row_count for r in full_refresh(*args).collect()}
     assert done == {name: 2 for name in SERVED_COLUMNS}
+
+
+def test_refresh_stopped_before_publish_never_overwrites_served_data(spark, tmp_dir):
+    raw = os.path.join(tmp_dir, "raw")
+    os.makedirs(raw)
+    t = dt.datetime(2015, 1, 1)
+    _raw_members(spark, raw, [(1, "us", "NY", "Albany", t)])
+    args = (spark, raw, os.path.join(tmp_dir, "b"), os.path.join(tmp_dir, "s"), "pin_test")
+    full_refresh(*args)
+
+    class Stop(Exception):
+        pass
+
+    def stop_at(name):
+        def hook(step):
+            if step == name:
+                raise Stop()
+        return hook
+
+    # Two refreshes stop after their silver writes, before publishing; the
+    # served tables must keep showing the first run's complete rows.
+    for n in (2, 3):
+        _raw_members(spark, raw, [(i, "us", "NY", f"City{i}", t) for i in range(n)])
+        with pytest.raises(Stop):
+            full_refresh(*args, on_step=stop_at("publish"))
+        for name in SERVED_COLUMNS:
+            assert [r.city for r in spark.table(f"pin_test.{name}").collect()] == ["Albany"]
+    done = {r.table_name: r.row_count for r in full_refresh(*args).collect()}
+    assert done == {name: 3 for name in SERVED_COLUMNS}
