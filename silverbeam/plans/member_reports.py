@@ -125,11 +125,17 @@ def validate_members(members: DataFrame, valid_path: str, quarantine_path: str)
 
 
 def members_validate_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined membership rows with the first rule they fail."""
+    """Quarantined membership rows with the first rule they fail.
+
+    The valid rows, the quarantined rows and the row count per reason are
+    stored as three tables side by side (``members_valid``,
+    ``members_quarantine``, ``members_quarantine_counts``).
+    """
     members = read_named(spark, tables_dir, "members")
     root = scratch_folder(spark, "validate")
     quarantine = os.path.join(root, "members_quarantine")
-    validate_members(members, os.path.join(root, "members_valid"), quarantine)
+    counts = validate_members(members, os.path.join(root, "members_valid"), quarantine)
+    write_table(counts, os.path.join(root, "members_quarantine_counts"))
     return read_table(spark, quarantine)
 
 
