@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverbeam.functions.geo import unit_vector_km
+from silverbeam.operators.ranking import consecutive_rank
 from silverbeam.plans.event_reports import current_events
 from silverbeam.sources.tables import read_named
 from silverbeam.workspace import scratch_folder
@@ -133,36 +134,76 @@ def _check_int_ids(pairs: DataFrame) -> None:
             raise ValueError("ALS needs member and group ids within 32-bit integers")
 
 
-def _top_unjoined(model, users: DataFrame, joined: DataFrame, n_items: int, k: int) -> DataFrame:
-    """Top ``k`` unjoined items per user, exactly.
+# Most-joined groups of each city offered to the members living there.
+CITY_CANDIDATES = 20
 
-    Users are put in tiers by how many items they already have; a tier with at
-    most ``2**t`` joined items asks the model for ``k + 2**t`` items, which
-    always leaves ``k`` unjoined ones (or all unjoined items when fewer exist).
+
+def _first_unjoined_by_popularity(pairs: DataFrame, ranked: DataFrame, n_groups: int, k: int) -> DataFrame:
+    """(member_id, group_id): the ``k`` most popular groups each member has not joined.
+
+    Works on the gaps between the popularity ranks of a member's joined
+    groups: the wanted ranks are the first ``k`` integers in those gaps, so
+    no member is ever paired with the whole ranking.
     """
-    counts = joined.groupBy("member_id").agg(F.count(F.lit(1)).alias("n_joined"))
-    tiered = users.join(counts, "member_id", "left").withColumn(
-        "tier", F.ceil(F.log2(F.coalesce(F.col("n_joined"), F.lit(0)) + 1)).cast("int")
-    ).checkpoint()
-    tiers = [r.tier for r in tiered.select("tier").distinct().collect()]
-    found = None
-    for t in sorted(tiers):
-        want = min(n_items, k + 2**t)
-        subset = tiered.where(F.col("tier") == t).select(F.col("member_id").cast("int").alias("member_id"))
-        recs = model.recommendForUserSubset(subset, want).select(
-            F.col("member_id").cast("bigint").alias("member_id"), F.explode("recommendations").alias("r")
-        ).select("member_id", F.col("r.group_id").cast("bigint").alias("group_id"), F.col("r.rating").cast("double").alias("score"))
-        found = recs if found is None else found.unionByName(recs)
-    unjoined = found.join(joined, ["member_id", "group_id"], "left_anti")
+    joined = pairs.join(ranked, "group_id").select("member_id", "grank")
+    w = Window.partitionBy("member_id").orderBy("grank")
+    inner = joined.select(
+        "member_id",
+        (F.coalesce(F.lag("grank").over(w), F.lit(0)) + 1).alias("start"),
+        (F.col("grank") - 1).alias("end"),
+    )
+    tail = joined.groupBy("member_id").agg((F.max("grank") + 1).alias("start")).withColumn(
+        "end", F.lit(n_groups).cast("bigint")
+    )
+    gaps = inner.unionByName(tail).where(F.col("end") >= F.col("start"))
+    gaps = gaps.withColumn("len", F.col("end") - F.col("start") + 1)
+    earlier = Window.partitionBy("member_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    needed = gaps.withColumn("before", F.coalesce(F.sum("len").over(earlier), F.lit(0))).where(
+        F.col("before") < k
+    )
+    take = F.least(F.col("len"), F.lit(k) - F.col("before"))
+    picks = needed.select(
+        "member_id", F.explode(F.sequence(F.col("start"), F.col("start") + take - 1)).alias("grank")
+    )
+    return picks.join(ranked, "grank").select("member_id", "group_id")
+
+
+def _recommend(model, pairs: DataFrame, lives: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` unjoined groups per member by the model's score, among a
+    bounded candidate set: the most-joined groups of the member's cities and
+    the ``k`` most popular groups the member has not joined (which makes the
+    result exactly ``min(k, unjoined groups)`` rows). Scores are dot products
+    of the model's factors, joined on member and group ids."""
+    popularity = pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = consecutive_rank(popularity, [F.desc("n"), F.asc("group_id")], "grank").select("group_id", "grank")
+    n_groups = popularity.count()
+    fallback = _first_unjoined_by_popularity(pairs, ranked, n_groups, k)
+
+    local = lives.join(pairs, "member_id").groupBy("city", "group_id").agg(F.count(F.lit(1)).alias("n"))
+    top_local = local.withColumn(
+        "r", F.row_number().over(Window.partitionBy("city").orderBy(F.desc("n"), F.asc("group_id")))
+    ).where(F.col("r") <= CITY_CANDIDATES)
+    near = lives.join(top_local.select("city", "group_id"), "city").select("member_id", "group_id")
+
+    candidates = fallback.unionByName(near).distinct().join(pairs, ["member_id", "group_id"], "left_anti")
+    users = model.userFactors.select(F.col("id").cast("bigint").alias("member_id"), F.col("features").alias("u"))
+    items = model.itemFactors.select(F.col("id").cast("bigint").alias("group_id"), F.col("features").alias("v"))
+    dot = F.aggregate(
+        F.zip_with("u", "v", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda acc, x: acc + x
+    )
+    scored = candidates.join(users, "member_id").join(items, "group_id").select("member_id", "group_id", dot.alias("score"))
     w = Window.partitionBy("member_id").orderBy(F.desc("score"), F.asc("group_id"))
-    return unjoined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "member_id", F.col("rank").cast("int").alias("rank"), "group_id", "score"
     )
 
 
 def group_recommendation(members: DataFrame, model_dir: str, k: int = 10) -> ModelRun:
     """``k`` groups per member that the member has not joined, ranked by an
-    implicit-feedback ALS model; held-out precision@k is reported."""
+    implicit-feedback ALS model; held-out precision@k is reported.
+
+    Members are never scored against every group: each is scored only on a
+    bounded candidate set (see ``_recommend``)."""
     pairs = (
         members.where(F.col("member_id").isNotNull())
         .select("member_id", "group_id")
@@ -183,9 +224,15 @@ def group_recommendation(members: DataFrame, model_dir: str, k: int = 10) -> Mod
     train = rated.where(~held_out("member_id", "group_id"))
     test = pairs.where(held_out("member_id", "group_id"))
     trial = als.fit(train)
-    train_pairs = train.select(F.col("member_id").cast("bigint"), F.col("group_id").cast("bigint"))
+    lives = (
+        members.where(F.col("member_id").isNotNull() & F.col("city").isNotNull())
+        .select("member_id", "city")
+        .distinct()
+        .checkpoint()
+    )
+    train_pairs = train.select(F.col("member_id").cast("bigint"), F.col("group_id").cast("bigint")).checkpoint()
     test_users = test.select("member_id").distinct()
-    recs = _top_unjoined(trial, test_users, train_pairs, n_items, k)
+    recs = _recommend(trial, train_pairs, lives, k).join(test_users, "member_id", "left_semi")
     truth = test.groupBy("member_id").agg(F.collect_list(F.col("group_id").cast("double")).alias("label"))
     ranked = recs.groupBy("member_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "group_id"))), lambda s: s["group_id"].cast("double")).alias("prediction")
@@ -197,8 +244,7 @@ def group_recommendation(members: DataFrame, model_dir: str, k: int = 10) -> Mod
     model = als.fit(rated)
     metrics = {"held_out_precision_at_k": precision, "k": k, "items": n_items}
     path = _save(model, model_dir, metrics)
-    users = pairs.select("member_id").distinct()
-    return ModelRun(_top_unjoined(model, users, pairs, n_items, k), metrics, path)
+    return ModelRun(_recommend(model, pairs, lives, k), metrics, path)
 
 
 def group_recommendation_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,3 +185,36 @@ def test_landing_streams_load_each_file_once_across_restarts(spark, tmp_dir):
     got = {r.table_name: (r.files, r.row_count) for r in landing_summary(spark, bronze, ["members", "cities"]).collect()}
     assert got == {"members": (2, 3), "cities": (1, 1)}
     assert spark.read.parquet(os.path.join(bronze, "members")).where(F.col("id") == 1).first().bio == "x\ny"
+
+
+# ---------------------------------------------------------------- all reports
+
+FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def _report_jobs():
+    from silverbeam.plans import (
+        basics,
+        cohort_reports,
+        event_reports,
+        landing,
+        member_reports,
+        models,
+        network_reports,
+        sketch_reports,
+        topic_reports,
+    )
+
+    for module in (basics, cohort_reports, event_reports, landing, member_reports, models,
+                   network_reports, sketch_reports, topic_reports):
+        for name in sorted(dir(module)):
+            if name.endswith("_job"):
+                yield f"{module.__name__.rsplit('.', 1)[-1]}.{name}", getattr(module, name)
+
+
+def test_no_report_plans_a_cross_product_or_row_python(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    for name, job in _report_jobs():
+        plan = plan_of(job(spark, sf))
+        for word in FORBIDDEN_IN_PLANS:
+            assert word not in plan, f"{name} plans {word}"
