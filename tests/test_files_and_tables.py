@@ -320,3 +320,17 @@ def test_refresh_stopped_before_publish_never_overwrites_served_data(spark, tmp_
             assert [r.city for r in spark.table(f"pin_test.{name}").collect()] == ["Albany"]
     done = {r.table_name: r.row_count for r in full_refresh(*args).collect()}
     assert done == {name: 3 for name in SERVED_COLUMNS}
+
+
+def test_refresh_unpacks_archives_before_loading(spark, tmp_dir):
+    raw = os.path.join(tmp_dir, "raw")
+    # Made-up export delivered only inside an archive.
+    _write(os.path.join(raw, "export.zip"), _zip({"members.csv": (
+        b"member_id,country,state,city,joined\n1,us,NY,Albany,2015-01-01 00:00:00\n"
+        b"2,us,IL,Chicago,2016-01-01 00:00:00\n"
+    )}))
+    args = (spark, raw, os.path.join(tmp_dir, "b"), os.path.join(tmp_dir, "s"), "zip_test")
+    done = {r.table_name: (r.row_count, r.count_total) for r in full_refresh(*args).collect()}
+    assert done["members_usuarios_ciudad_aux3"] == (2, 2)
+    report = read_table(spark, os.path.join(tmp_dir, "b", "_archives")).collect()
+    assert [(r.entry, r.ok) for r in report] == [("members.csv", True)]
