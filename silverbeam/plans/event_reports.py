@@ -162,6 +162,12 @@ FROM cur WHERE fee IS NOT NULL AND fee.amount IS NOT NULL
 GROUP BY 1
 """
 
+EVENT_LOCAL_TIMES_SQL = _CURRENT_EVENTS_CTE + """
+SELECT cur.event_id, g.timezone,
+  CASE WHEN g.timezone IS NOT NULL THEN timezone(g.timezone, timezone('UTC', cur.event_time)) END AS local_time
+FROM cur LEFT JOIN community_groups g ON cur.group_id = g.group_id
+"""
+
 FORMAT_EVENT_TIMES_SQL = """
 SELECT event_id, ts,
        strftime(timezone('America/Bogota', timezone('UTC', ts)), '%b-%d %H:%M:%S') AS local_text

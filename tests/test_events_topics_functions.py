@@ -154,6 +154,7 @@ def test_quality_profile_counts(spark):
         (er.event_rsvp_stats_by_group_job, er.EVENT_RSVP_STATS_BY_GROUP_SQL),
         (er.events_by_city_month_job, er.EVENTS_BY_CITY_MONTH_SQL),
         (er.events_fee_summary_job, er.EVENTS_FEE_SUMMARY_SQL),
+        (er.event_local_times_job, er.EVENT_LOCAL_TIMES_SQL),
         (er.format_event_times_job, er.FORMAT_EVENT_TIMES_SQL),
         (er.format_local_time_job, er.FORMAT_LOCAL_TIME_SQL),
         (mr.member_activity_summary_job, mr.MEMBER_ACTIVITY_SUMMARY_SQL),
