@@ -508,3 +508,16 @@ SELECT group_id, count(*) AS members, count(*) FILTER (WHERE times > 1) AS rejoi
        count(*) FILTER (WHERE times > 1) / count(*) AS rejoin_share
 FROM j GROUP BY group_id
 """
+
+NEW_MEMBERS_BY_CLEAN_CITY_SQL = """
+WITH c AS (
+  SELECT NULLIF(lower(trim(regexp_replace(nfc_normalize(country), '\\s+', ' ', 'g'))), '') AS country,
+         NULLIF(lower(trim(regexp_replace(nfc_normalize(state), '\\s+', ' ', 'g'))), '') AS state,
+         NULLIF(lower(trim(regexp_replace(nfc_normalize(city), '\\s+', ' ', 'g'))), '') AS city,
+         member_id, joined
+  FROM members),
+f AS (SELECT country, state, city, member_id, min(joined) AS joined FROM c
+      GROUP BY country, state, city, member_id)
+SELECT country, state, city, CAST(year(joined) AS INTEGER) AS anio, count(member_id) AS new_members
+FROM f GROUP BY 1, 2, 3, 4
+"""

@@ -179,3 +179,40 @@ SELECT event_id, updated, event_time,
        strftime(timezone('America/Bogota', timezone('UTC', event_time)), '%b-%d %H:%M:%S') AS local_text
 FROM group_events
 """
+
+
+def _json_number_sql(text: str, path: str, sql_type: str, integral: bool) -> str:
+    """SQL reading a JSON number at ``path`` as ``sql_type``; NULL for other JSON types.
+
+    Integer columns take integers, and fractions only when they are whole.
+    """
+    value = f"json_extract({text}, '{path}')"
+    kind = f"json_type({text}, '{path}')"
+    if not integral:
+        return (
+            f"CASE WHEN json_valid({text}) AND {kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST({value} AS {sql_type}) END"
+        )
+    as_double = f"CAST({value} AS DOUBLE)"
+    return (
+        f"CASE WHEN json_valid({text}) AND ({kind} IN ('UBIGINT', 'BIGINT') "
+        f"OR ({kind} = 'DOUBLE' AND {as_double} = floor({as_double}))) "
+        f"THEN TRY_CAST({as_double} AS {sql_type}) END"
+    )
+
+
+EXTRACT_FIELDS_SQL = f"""
+SELECT event_id, updated,
+  {_json_number_sql("extras", "$.photo_count", "INTEGER", True)} AS photo_count,
+  CASE WHEN json_valid(extras) AND json_type(extras, '$.series.id') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract(extras, '$.series.id') AS BIGINT) END AS series_id,
+  {_json_number_sql("extras", "$.rating.average", "DOUBLE", False)} AS rating_average
+FROM group_events
+"""
+
+EXTRACT_EVENT_PROPS_SQL = f"""
+SELECT event_id,
+  {_json_number_sql("props", "$.k", "INTEGER", True)} AS k,
+  {_json_number_sql("props", "$.absent_field", "INTEGER", True)} AS missing
+FROM events
+"""

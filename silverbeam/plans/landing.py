@@ -33,3 +33,15 @@ def expand_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     report_path = f"{root}/_report"
     write_table(report, report_path)
     return read_table(spark, report_path)
+
+
+# The same result in plain SQL, for cross-checking with another engine.
+FILE_MANIFEST_SQL = """
+SELECT file_name, folder, base_name, split_part(base_name, '.', 1) AS table_name, bytes
+FROM (SELECT file_name,
+             regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS folder,
+             string_split(file_name, '/')[-1] AS base_name,
+             octet_length(body) AS bytes
+      FROM landing_files)
+WHERE bytes > 0 AND NOT starts_with(base_name, '.')
+"""

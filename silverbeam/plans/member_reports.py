@@ -171,3 +171,34 @@ SELECT member_id, group_id, joined, visited, reason FROM (
   END AS reason FROM members)
 WHERE reason IS NOT NULL
 """
+
+# One statement per membership column.
+DATA_QUALITY_PROFILE_SQL = """
+SELECT 'member_id' AS column_name, count(*) AS row_count, count(*) - count(member_id) AS null_count, count(DISTINCT member_id) AS distinct_count FROM members
+UNION ALL
+SELECT 'member_name' AS column_name, count(*) AS row_count, count(*) - count(member_name) AS null_count, count(DISTINCT member_name) AS distinct_count FROM members
+UNION ALL
+SELECT 'bio' AS column_name, count(*) AS row_count, count(*) - count(bio) AS null_count, count(DISTINCT bio) AS distinct_count FROM members
+UNION ALL
+SELECT 'city' AS column_name, count(*) AS row_count, count(*) - count(city) AS null_count, count(DISTINCT city) AS distinct_count FROM members
+UNION ALL
+SELECT 'country' AS column_name, count(*) AS row_count, count(*) - count(country) AS null_count, count(DISTINCT country) AS distinct_count FROM members
+UNION ALL
+SELECT 'hometown' AS column_name, count(*) AS row_count, count(*) - count(hometown) AS null_count, count(DISTINCT hometown) AS distinct_count FROM members
+UNION ALL
+SELECT 'joined' AS column_name, count(*) AS row_count, count(*) - count(joined) AS null_count, count(DISTINCT joined) AS distinct_count FROM members
+UNION ALL
+SELECT 'lat' AS column_name, count(*) AS row_count, count(*) - count(lat) AS null_count, count(DISTINCT lat) AS distinct_count FROM members
+UNION ALL
+SELECT 'link' AS column_name, count(*) AS row_count, count(*) - count(link) AS null_count, count(DISTINCT link) AS distinct_count FROM members
+UNION ALL
+SELECT 'lon' AS column_name, count(*) AS row_count, count(*) - count(lon) AS null_count, count(DISTINCT lon) AS distinct_count FROM members
+UNION ALL
+SELECT 'member_status' AS column_name, count(*) AS row_count, count(*) - count(member_status) AS null_count, count(DISTINCT member_status) AS distinct_count FROM members
+UNION ALL
+SELECT 'state' AS column_name, count(*) AS row_count, count(*) - count(state) AS null_count, count(DISTINCT state) AS distinct_count FROM members
+UNION ALL
+SELECT 'visited' AS column_name, count(*) AS row_count, count(*) - count(visited) AS null_count, count(DISTINCT visited) AS distinct_count FROM members
+UNION ALL
+SELECT 'group_id' AS column_name, count(*) AS row_count, count(*) - count(group_id) AS null_count, count(DISTINCT group_id) AS distinct_count FROM members
+"""

@@ -169,3 +169,19 @@ def test_quality_profile_counts(spark):
 def test_reports_match_sql(spark, data_root, job, sql):
     sf = os.path.join(data_root, "sf0.01")
     assert_same_rows(job(spark, sf), sql, sf)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_field_profile_and_clean_place_reports_match_sql(spark, data_root, folder):
+    from silverbeam.plans import cohort_reports as cr
+    from silverbeam.plans import landing
+
+    tables = os.path.join(data_root, folder)
+    for job, sql in (
+        (er.extract_fields_job, er.EXTRACT_FIELDS_SQL),
+        (er.extract_event_props_job, er.EXTRACT_EVENT_PROPS_SQL),
+        (landing.file_manifest_job, landing.FILE_MANIFEST_SQL),
+        (mr.data_quality_profile_job, mr.DATA_QUALITY_PROFILE_SQL),
+        (cr.new_members_by_clean_city_job, cr.NEW_MEMBERS_BY_CLEAN_CITY_SQL),
+    ):
+        assert_same_rows(job(spark, tables), sql, tables)
