@@ -151,3 +151,24 @@ b AS (SELECT lat, lon, arg_min(city_id, (dist, city_id)) AS city_id, min(dist) A
 SELECT p.member_id, p.group_id, p.lat, p.lon, b.city_id, b.distance_km
 FROM p JOIN b ON p.lat = b.lat AND p.lon = b.lon
 """
+
+VENUE_DEDUP_SQL = """
+WITH RECURSIVE v AS (
+  SELECT venue_id, country, lower(city) AS c,
+         lower(trim(regexp_replace(venue_name, '\\s+', ' ', 'g'))) AS n, lat, lon
+  FROM venues),
+m AS (
+  SELECT a.venue_id AS a, b.venue_id AS b
+  FROM v a JOIN v b ON a.country = b.country AND a.c = b.c AND a.n = b.n AND a.venue_id <> b.venue_id
+  WHERE 2 * 6371.0 * asin(least(1.0, sqrt(
+          pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2) +
+          cos(radians(a.lat)) * cos(radians(b.lat)) *
+          pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) <= 0.1),
+reach(id, r) AS (
+  SELECT venue_id, venue_id FROM venues
+  UNION
+  SELECT reach.id, m.b FROM reach JOIN m ON reach.r = m.a),
+comp AS (SELECT id AS venue_id, min(r) AS canonical_venue_id FROM reach GROUP BY id),
+sizes AS (SELECT canonical_venue_id, count(*) AS cluster_size FROM comp GROUP BY canonical_venue_id)
+SELECT venue_id, canonical_venue_id, cluster_size FROM comp JOIN sizes USING (canonical_venue_id)
+"""

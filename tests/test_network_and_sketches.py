@@ -120,6 +120,14 @@ def test_venue_dedup_matches_brute_force(spark, sf):
             assert got[v] == (min(members), len(members))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_venue_dedup_matches_sql(spark, data_root, folder):
+    from tests.compare import assert_same_rows
+
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(network_reports.venue_dedup_job(spark, tables), network_reports.VENUE_DEDUP_SQL, tables)
+
+
 def test_sample_sizes_are_exact_and_members_valid(spark, sf, members_pd):
     got = sketch_reports.sample_members_by_city_job(spark, sf).toPandas()
     m = members_pd.dropna(subset=["member_id"])
