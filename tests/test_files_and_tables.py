@@ -334,3 +334,15 @@ def test_refresh_unpacks_archives_before_loading(spark, tmp_dir):
     assert done["members_usuarios_ciudad_aux3"] == (2, 2)
     report = read_table(spark, os.path.join(tmp_dir, "b", "_archives")).collect()
     assert [(r.entry, r.ok) for r in report] == [("members.csv", True)]
+
+
+def test_declared_schema_per_table_skips_inference(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "raw")
+    _write(os.path.join(folder, "members.csv"), "id,code\n1,00501\n")
+    _write(os.path.join(folder, "cities.csv"), "city,n\nA,1\n")
+    bronze = os.path.join(tmp_dir, "bronze")
+    ingest_directory(spark, folder, bronze, schema={"members": "id bigint, code string"})
+    members = read_table(spark, os.path.join(bronze, "members"))
+    assert members.schema.simpleString() == "struct<id:bigint,code:string>"
+    assert members.first().code == "00501"
+    assert read_table(spark, os.path.join(bronze, "cities")).schema["n"].dataType.simpleString() == "int"
