@@ -62,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(report_catalog())))
+        for name, job in sorted(report_catalog().items()):
+            summary = (job.__doc__ or "").strip().splitlines()[0] if job.__doc__ else ""
+            print(f"{name:40s} {summary}")
         return 0
 
     spark = SparkSession.builder.appName(f"silverbeam-{args.command}").getOrCreate()

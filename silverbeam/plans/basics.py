@@ -37,11 +37,13 @@ def derive_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar year of every join time."""
     members = read_named(spark, tables_dir, "members")
     return members.select("member_id", "joined", F.year("joined").alias("anio"))
 
 
 def month_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar month (1 to 12) of every join time."""
     members = read_named(spark, tables_dir, "members")
     return members.select("member_id", "joined", F.month("joined").alias("mes"))
 

@@ -205,6 +205,7 @@ def cumulative_members_by_city(city_report: DataFrame) -> DataFrame:
 
 
 def cumulative_members_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of first-time members per city over the years."""
     members = read_named(spark, tables_dir, "members")
     return cumulative_members_by_city(new_entities(members, ["city"], count_name="count_member"))
 

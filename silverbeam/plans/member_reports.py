@@ -67,6 +67,7 @@ def data_quality_profile(df: DataFrame) -> DataFrame:
 
 
 def data_quality_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of the membership export."""
     return data_quality_profile(read_named(spark, tables_dir, "members"))
 
 

@@ -110,6 +110,7 @@ def group_category_classifier(groups: DataFrame, categories: DataFrame, model_di
 
 
 def group_category_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted category of every group whose category is missing or unknown."""
     run = group_category_classifier(
         read_named(spark, tables_dir, "community_groups"),
         read_named(spark, tables_dir, "categories"),
@@ -248,6 +249,7 @@ def group_recommendation(members: DataFrame, model_dir: str, k: int = 10) -> Mod
 
 
 def group_recommendation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten groups per member that the member has not joined, ranked by the model."""
     run = group_recommendation(read_named(spark, tables_dir, "members"), scratch_folder(spark, "model-recommend"))
     return run.predictions
 
@@ -320,6 +322,7 @@ def event_turnout_regression(events: DataFrame, groups: DataFrame, venues: DataF
 
 
 def event_turnout_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted yes-RSVP turnout of every upcoming event, learned from past events."""
     run = event_turnout_regression(
         read_named(spark, tables_dir, "group_events"),
         read_named(spark, tables_dir, "community_groups"),
@@ -396,6 +399,7 @@ def member_churn_classifier(members: DataFrame, model_dir: str) -> ModelRun:
 
 
 def member_churn_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each member has stopped visiting, learned from visit history."""
     run = member_churn_classifier(read_named(spark, tables_dir, "members"), scratch_folder(spark, "model-churn"))
     return run.predictions
 
@@ -444,6 +448,7 @@ def member_geo_clusters(members: DataFrame, model_dir: str, k: int = 12) -> Mode
 
 
 def member_geo_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional hubs of member locations (k-means), with their sizes."""
     run = member_geo_clusters(read_named(spark, tables_dir, "members"), scratch_folder(spark, "model-hubs"))
     return run.predictions
 

@@ -91,6 +91,7 @@ def venue_dedup(venues: DataFrame, radius_km: float = VENUE_MATCH_KM) -> DataFra
 
 
 def venue_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical venue id and cluster size of every venue entered more than once."""
     return venue_dedup(read_named(spark, tables_dir, "venues"))
 
 

@@ -56,6 +56,7 @@ def heavy_hitter_cities(members: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def heavy_hitter_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities holding at least one percent of the membership rows, with row counts."""
     return heavy_hitter_cities(read_named(spark, tables_dir, "members"))
 
 
