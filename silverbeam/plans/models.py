@@ -11,7 +11,6 @@ metrics next to it (``metrics.json``) under the given model folder.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 from silverbeam.functions.geo import unit_vector_km
 from silverbeam.operators.ranking import consecutive_rank
 from silverbeam.plans.event_reports import current_events
+from silverbeam.sinks.storage import replace_text
 from silverbeam.sources.tables import read_named
 from silverbeam.workspace import scratch_folder
 
@@ -54,10 +54,9 @@ def held_out(*cols: str, seed: int = HOLDOUT_SEED) -> Column:
 
 
 def _save(model, model_dir: str, metrics: dict) -> str:
-    path = os.path.join(model_dir, "model")
+    path = f"{model_dir.rstrip('/')}/model"
     model.write().overwrite().save(path)
-    with open(os.path.join(model_dir, "metrics.json"), "w", encoding="utf-8") as fh:
-        json.dump(metrics, fh, indent=2, sort_keys=True)
+    replace_text(f"{model_dir.rstrip('/')}/metrics.json", json.dumps(metrics, indent=2, sort_keys=True))
     return path
 
 

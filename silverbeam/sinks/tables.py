@@ -21,20 +21,19 @@ Slot names start with ``_`` so a plain Spark read of the folder finds no
 data files instead of mixing versions; use
 :func:`silverbeam.sources.tables.read_table` or :func:`current_location`.
 
-The pointer file is written through the local file API, so table roots must
-be on storage the Spark driver sees as a file system (local disk in local
-mode, a shared mount on a cluster). Pass ``format="delta"`` where Delta Lake
-is installed to let its transaction log do the same job.
+The pointer file lives next to the data: on local paths it is written with
+the local file API, on ``hdfs://``, ``s3a://`` and other URIs through Hadoop's
+file system API (see ``sinks.storage``). Pass ``format="delta"`` where Delta
+Lake is installed to let its transaction log do the same job.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame
 
-from silverbeam.workspace import to_local_path
+from silverbeam.sinks.storage import read_text, replace_text
 
 POINTER = "_current"
 PIN = "_pinned"
@@ -42,11 +41,8 @@ SLOTS = ("_slot-0", "_slot-1", "_slot-2")
 
 
 def _read_lines(path: str, name: str) -> list[str]:
-    try:
-        with open(os.path.join(to_local_path(path), name), encoding="utf-8") as fh:
-            return fh.read().splitlines()
-    except (FileNotFoundError, NotADirectoryError):
-        return []
+    text = read_text(f"{path.rstrip('/')}/{name}")
+    return text.splitlines() if text else []
 
 
 def _pointer(path: str) -> list[str]:
@@ -83,14 +79,7 @@ def current_location(path: str) -> str:
 
 
 def _replace_file(path: str, name: str, lines: list[str]) -> None:
-    local = to_local_path(path)
-    os.makedirs(local, exist_ok=True)
-    staged = os.path.join(local, f".{name}.{uuid.uuid4().hex}")
-    with open(staged, "w", encoding="utf-8") as fh:
-        fh.write("".join(line.replace("\n", " ") + "\n" for line in lines))
-        fh.flush()
-        os.fsync(fh.fileno())
-    os.replace(staged, os.path.join(local, name))
+    replace_text(f"{path.rstrip('/')}/{name}", "".join(line.replace("\n", " ") + "\n" for line in lines))
 
 
 def _commit(path: str, slot: str, note: str | None) -> None:

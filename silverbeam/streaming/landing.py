@@ -85,7 +85,7 @@ def landing_summary(spark: SparkSession, bronze_root: str, tables: list[str]) ->
     parts = []
     for table in tables:
         path = os.path.join(bronze_root, table)
-        if not os.path.isdir(path):
+        if "://" not in path and not os.path.isdir(path):
             continue
         parts.append(
             spark.read.parquet(path).agg(

@@ -47,9 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder below the checkpoint root, unique to this call."""
-    folder = os.path.join(
-        checkpoint_root(spark), "silverbeam", f"{purpose}-{uuid.uuid4().hex[:12]}"
-    )
-    os.makedirs(folder, exist_ok=True)
+    """A new folder below the checkpoint root, unique to this call.
+
+    Local folders are created; on ``hdfs://``, ``s3a://`` and other URIs the
+    writers create what they need.
+    """
+    folder = f"{checkpoint_root(spark).rstrip('/')}/silverbeam/{purpose}-{uuid.uuid4().hex[:12]}"
+    if "://" not in folder:
+        os.makedirs(folder, exist_ok=True)
     return folder

@@ -346,3 +346,14 @@ def test_declared_schema_per_table_skips_inference(spark, tmp_dir):
     assert members.schema.simpleString() == "struct<id:bigint,code:string>"
     assert members.first().code == "00501"
     assert read_table(spark, os.path.join(bronze, "cities")).schema["n"].dataType.simpleString() == "int"
+
+
+def test_control_files_through_hadoop_file_system(spark, tmp_dir):
+    from silverbeam.sinks.storage import read_text_hadoop, replace_text_hadoop
+
+    uri = f"file://{tmp_dir}/t/_current"
+    assert read_text_hadoop(uri) is None
+    replace_text_hadoop(uri, "_slot-1\n")
+    replace_text_hadoop(uri, "_slot-2\nbatch=3\n")
+    assert read_text_hadoop(uri) == "_slot-2\nbatch=3\n"
+    assert [f for f in os.listdir(os.path.join(tmp_dir, "t")) if not f.startswith(".")] == ["_current"]
