@@ -89,7 +89,7 @@ def group_category_classifier(groups: DataFrame, categories: DataFrame, model_di
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-            LogisticRegression(maxIter=100, regParam=0.01, family="multinomial"),
+            LogisticRegression(maxIter=40, regParam=0.01, family="multinomial"),
         ]
     )
     train = labelled.where(~held_out("group_id"))
