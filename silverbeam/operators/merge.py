@@ -2,10 +2,14 @@
 
 A stored table holds one row per key. A batch is first reduced to one row
 per key (a partial aggregate, so repeated keys collapse before the shuffle),
-then combined with the stored rows of the same keys by the same reduction,
-and the result replaces the table with :func:`write_table` (new slot, then
-an atomic pointer switch). The reductions used here – minimum, maximum and
-"current version" choice – are idempotent, commutative and associative, so:
+then combined with the stored rows of the same keys only – found with a
+semi-join against the batch's keys – by the same reduction; stored rows of
+other keys pass through untouched (an anti-join), so no shuffle of the whole
+stored table is needed. The result replaces the table with
+:func:`write_table` (new slot, then an atomic pointer switch).
+
+The reductions used here – minimum, maximum and "current version" choice –
+are idempotent, commutative and associative, so:
 
 * delivering a batch twice changes nothing;
 * batches may arrive in any order and any split;
@@ -33,21 +37,37 @@ def table_exists(path: str) -> bool:
     return current_slot(path) is not None
 
 
+def _same_keys(keys: Sequence[str], left: DataFrame, right: DataFrame):
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(right[k])
+        cond = eq if cond is None else (cond & eq)
+    return cond
+
+
 def merge_batch(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
     reduce: Reducer,
     columns: Sequence[str],
+    keys: Sequence[str],
 ) -> str:
     """Upsert ``batch`` into the table at ``path`` using ``reduce``.
 
-    ``reduce`` maps a DataFrame of rows (``columns``) to one row per key with
-    the same columns; it is applied to the batch and to stored + batch rows.
+    ``reduce`` maps a DataFrame of rows (``columns``) to one row per key
+    (``keys``, NULL being a value) with the same columns; it is applied to the
+    batch and to the stored rows of the batch's keys together with it.
     """
-    reduced = reduce(batch.select(*columns))
+    reduced = reduce(batch.select(*columns)).checkpoint()
     if table_exists(path):
-        reduced = reduce(read_table(spark, path).select(*columns).unionByName(reduced))
+        stored = read_table(spark, path).select(*columns)
+        batch_keys = reduced.select(*keys).alias("k")
+        s = stored.alias("s")
+        touched = s.join(batch_keys, _same_keys(keys, s, batch_keys), "left_semi")
+        untouched = s.join(batch_keys, _same_keys(keys, s, batch_keys), "left_anti")
+        merged = reduce(touched.select(*columns).unionByName(reduced))
+        reduced = untouched.select(*columns).unionByName(merged.select(*columns))
     return write_table(reduced, path)
 
 
@@ -57,8 +77,9 @@ def merge_batches(
     batches: Sequence[DataFrame],
     reduce: Reducer,
     columns: Sequence[str],
+    keys: Sequence[str],
 ) -> DataFrame:
     """Merge ``batches`` in order; return the stored table."""
     for batch in batches:
-        merge_batch(spark, path, batch, reduce, columns)
+        merge_batch(spark, path, batch, reduce, columns, keys)
     return read_table(spark, os.fspath(path))

@@ -43,7 +43,7 @@ def reduce_memberships(rows: DataFrame) -> DataFrame:
 def merge_membership_batch(spark: SparkSession, path: str, members_batch: DataFrame) -> str:
     """Upsert one delivery of membership export rows into the table at ``path``."""
     return merge_batch(
-        spark, path, membership_rows(members_batch), reduce_memberships, MEMBERSHIP_COLUMNS
+        spark, path, membership_rows(members_batch), reduce_memberships, MEMBERSHIP_COLUMNS, MEMBERSHIP_KEY
     )
 
 
@@ -53,7 +53,7 @@ def reduce_events(rows: DataFrame) -> DataFrame:
 
 def merge_event_batch(spark: SparkSession, path: str, events_batch: DataFrame) -> str:
     """Upsert one delivery of event versions into the table at ``path``."""
-    return merge_batch(spark, path, events_batch, reduce_events, EVENT_COLUMNS)
+    return merge_batch(spark, path, events_batch, reduce_events, EVENT_COLUMNS, ["event_id"])
 
 
 # --------------------------------------------------------------------------
