@@ -360,6 +360,23 @@ def rejoin_rate_by_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def active_members_by_city_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members whose latest visit in a city falls in each year and month.
+
+    The activity counterpart of the first-join cohort: per (city, member) the
+    latest non-NULL visit, counted by its calendar year and month. Cities are
+    taken as stored (NULL is a value); members without any visit there are
+    left out.
+    """
+    members = read_named(spark, tables_dir, "members").where(
+        F.col("member_id").isNotNull() & F.col("visited").isNotNull()
+    )
+    last = members.groupBy("city", "member_id").agg(F.max("visited").alias("visited"))
+    return last.groupBy(
+        "city", F.year("visited").alias("anio"), F.month("visited").alias("mes")
+    ).agg(F.count(F.lit(1)).alias("active_members"))
+
+
 # --------------------------------------------------------------------------
 # The same results in plain SQL, for cross-checking with another engine.
 # Each statement reads tables registered under their own names.
@@ -522,3 +539,11 @@ f AS (SELECT country, state, city, member_id, min(joined) AS joined FROM c
 SELECT country, state, city, CAST(year(joined) AS INTEGER) AS anio, count(member_id) AS new_members
 FROM f GROUP BY 1, 2, 3, 4
 """
+
+ACTIVE_MEMBERS_BY_CITY_MONTH_SQL = """
+SELECT city, CAST(year(visited) AS INTEGER) AS anio, CAST(month(visited) AS INTEGER) AS mes,
+       count(*) AS active_members
+FROM (SELECT city, member_id, max(visited) AS visited FROM members
+      WHERE member_id IS NOT NULL AND visited IS NOT NULL GROUP BY city, member_id)
+GROUP BY 1, 2, 3
+"""
