@@ -108,6 +108,26 @@ def members_nearest_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def venue_events_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events held per canonical venue and year of the event's start.
+
+    Duplicate venue entries are first resolved to their canonical id, so a
+    place entered twice counts its events once, together. Uses the current
+    version of each event and leaves out cancelled and online events.
+    """
+    from silverbeam.plans.event_reports import current_events
+
+    events = read_named(spark, tables_dir, "group_events")
+    canonical = venue_dedup(read_named(spark, tables_dir, "venues")).select("venue_id", "canonical_venue_id")
+    cur = current_events(events, ["venue_id", "event_time", "status", "yes_rsvp_count", "updated"])
+    held = cur.where((F.col("status") != "cancelled") & F.col("venue_id").isNotNull())
+    return (
+        held.join(canonical, "venue_id")
+        .groupBy("canonical_venue_id", F.year("event_time").alias("anio"))
+        .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("venue_id").alias("venue_ids"))
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results in plain SQL (brute force), for cross-checking.
 # --------------------------------------------------------------------------
@@ -153,7 +173,7 @@ SELECT p.member_id, p.group_id, p.lat, p.lon, b.city_id, b.distance_km
 FROM p JOIN b ON p.lat = b.lat AND p.lon = b.lon
 """
 
-VENUE_DEDUP_SQL = """
+_VENUE_COMPONENTS_CTE = """
 WITH RECURSIVE v AS (
   SELECT venue_id, country, lower(city) AS c,
          lower(trim(regexp_replace(venue_name, '\\s+', ' ', 'g'))) AS n, lat, lon
@@ -169,7 +189,22 @@ reach(id, r) AS (
   SELECT venue_id, venue_id FROM venues
   UNION
   SELECT reach.id, m.b FROM reach JOIN m ON reach.r = m.a),
-comp AS (SELECT id AS venue_id, min(r) AS canonical_venue_id FROM reach GROUP BY id),
+comp AS (SELECT id AS venue_id, min(r) AS canonical_venue_id FROM reach GROUP BY id)
+"""
+
+VENUE_DEDUP_SQL = _VENUE_COMPONENTS_CTE + """,
 sizes AS (SELECT canonical_venue_id, count(*) AS cluster_size FROM comp GROUP BY canonical_venue_id)
 SELECT venue_id, canonical_venue_id, cluster_size FROM comp JOIN sizes USING (canonical_venue_id)
 """
+
+VENUE_EVENTS_BY_YEAR_SQL = _VENUE_COMPONENTS_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id
+         ORDER BY updated DESC, yes_rsvp_count DESC NULLS LAST, status ASC) AS rn
+  FROM group_events),
+cur AS (SELECT * FROM ranked WHERE rn = 1 AND status <> 'cancelled' AND venue_id IS NOT NULL)
+SELECT comp.canonical_venue_id, CAST(year(cur.event_time) AS INTEGER) AS anio,
+       count(*) AS events, count(DISTINCT cur.venue_id) AS venue_ids
+FROM cur JOIN comp ON cur.venue_id = comp.venue_id
+GROUP BY 1, 2
+"""

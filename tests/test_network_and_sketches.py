@@ -126,6 +126,9 @@ def test_venue_dedup_matches_sql(spark, data_root, folder):
 
     tables = os.path.join(data_root, folder)
     assert_same_rows(network_reports.venue_dedup_job(spark, tables), network_reports.VENUE_DEDUP_SQL, tables)
+    assert_same_rows(
+        network_reports.venue_events_by_year_job(spark, tables), network_reports.VENUE_EVENTS_BY_YEAR_SQL, tables
+    )
 
 
 def test_sample_sizes_are_exact_and_members_valid(spark, sf, members_pd):
