@@ -377,6 +377,33 @@ def active_members_by_city_month_job(spark: SparkSession, tables_dir: str) -> Da
     ).agg(F.count(F.lit(1)).alias("active_members"))
 
 
+def group_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group and year of first join: members, and the share still visiting
+    one, two and three years (of 365 days) after their first join to the group.
+
+    Per (group, member): first join = earliest non-NULL ``joined``, last visit
+    = latest non-NULL ``visited`` of that membership; members without a join
+    time are left out, and a missing last visit counts as not retained.
+    """
+    members = read_named(spark, tables_dir, "members").where(F.col("member_id").isNotNull())
+    per_pair = (
+        members.groupBy("group_id", "member_id")
+        .agg(F.min("joined").alias("first_joined"), F.max("visited").alias("last_visited"))
+        .where(F.col("first_joined").isNotNull())
+    )
+
+    def kept(years: int):
+        limit = F.col("first_joined") + F.expr(f"INTERVAL {365 * years} DAYS")
+        return F.count(F.when(F.col("last_visited") >= limit, 1)) / F.count(F.lit(1))
+
+    return per_pair.groupBy("group_id", F.year("first_joined").alias("anio")).agg(
+        F.count(F.lit(1)).alias("members"),
+        kept(1).alias("share_1y"),
+        kept(2).alias("share_2y"),
+        kept(3).alias("share_3y"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results in plain SQL, for cross-checking with another engine.
 # Each statement reads tables registered under their own names.
@@ -547,3 +574,15 @@ FROM (SELECT city, member_id, max(visited) AS visited FROM members
       WHERE member_id IS NOT NULL AND visited IS NOT NULL GROUP BY city, member_id)
 GROUP BY 1, 2, 3
 """
+
+GROUP_COHORT_RETENTION_SQL = """
+WITH p AS (
+  SELECT group_id, member_id, min(joined) AS first_joined, max(visited) AS last_visited
+  FROM members WHERE member_id IS NOT NULL GROUP BY group_id, member_id)
+SELECT group_id, CAST(year(first_joined) AS INTEGER) AS anio, count(*) AS members,
+       count(*) FILTER (WHERE last_visited >= first_joined + INTERVAL 365 DAY) / count(*) AS share_1y,
+       count(*) FILTER (WHERE last_visited >= first_joined + INTERVAL 730 DAY) / count(*) AS share_2y,
+       count(*) FILTER (WHERE last_visited >= first_joined + INTERVAL 1095 DAY) / count(*) AS share_3y
+FROM p WHERE first_joined IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -131,6 +131,7 @@ def test_text_times_are_cast_not_compared_as_text(spark):
         (cr.new_groups_by_city_year_job, cr.NEW_GROUPS_BY_CITY_YEAR_SQL),
         (cr.rejoin_rate_by_group_job, cr.REJOIN_RATE_BY_GROUP_SQL),
         (cr.active_members_by_city_month_job, cr.ACTIVE_MEMBERS_BY_CITY_MONTH_SQL),
+        (cr.group_cohort_retention_job, cr.GROUP_COHORT_RETENTION_SQL),
     ],
 )
 def test_reports_match_sql_on_odd_rows(spark, data_root, job, sql):
