@@ -35,3 +35,14 @@ def test_building_blocks_match_sql(spark, data_root, job, sql):
 def test_sort_puts_nulls_first(spark, data_root):
     rows = b.sort_job(spark, os.path.join(data_root, "odd")).limit(3).collect()
     assert rows[0].city is None
+
+
+def test_command_line_lists_every_report_with_a_summary(capsys):
+    from silverbeam.__main__ import main, report_catalog
+
+    assert main(["list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    names = {line.split()[0] for line in lines}
+    assert names == set(report_catalog())
+    assert {"new_members_by_city", "full_refresh"} & names == {"new_members_by_city"}
+    assert all(len(line.split(None, 1)) == 2 for line in lines)
