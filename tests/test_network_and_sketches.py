@@ -176,3 +176,33 @@ def test_stay_quantiles_are_data_values_at_the_right_rank(spark, sf, members_pd)
             ranks = np.nonzero(np.isclose(vals, v, rtol=0, atol=1e-9))[0] + 1
             assert len(ranks) > 0
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_minhash_finds_similar_pairs_on_made_up_groups(spark):
+    from silverbeam.operators.similarity import minhash_similar_pairs
+
+    # Made-up member sets with known Jaccard similarities to group 1.
+    base = list(range(100))
+    sets = {
+        1: base,
+        2: base,                              # J = 1.0
+        3: list(range(15, 115)),              # J = 85/115 = 0.739
+        4: list(range(25, 125)),              # J = 75/125 = 0.6
+        5: list(range(54, 154)),              # J = 46/154 = 0.299
+        6: list(range(500, 510)),             # disjoint
+    }
+    rows = [(g, m) for g, ms in sets.items() for m in ms]
+    df = spark.createDataFrame(rows, "group_id bigint, member_id bigint")
+    got = {(r.a, r.b): r.jaccard for r in minhash_similar_pairs(df, "group_id", "member_id", 0.5, 5).collect()}
+    keys = sorted(sets)
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            sa, sb = set(sets[a]), set(sets[b])
+            j = len(sa & sb) / len(sa | sb)
+            if j >= 0.6:
+                assert (a, b) in got
+            if j < 0.4:
+                assert (a, b) not in got
+            if (a, b) in got:
+                assert j >= 0.5 and abs(got[(a, b)] - j) < 1e-9
+    assert (1, 2) in got and (1, 5) not in got and all(6 not in pair for pair in got)
