@@ -1,11 +1,11 @@
 """Iterative graph computations as DataFrame joins and grouped aggregates.
 
-Every round is a join of an edge list with a per-node table followed by a
-grouped ``min`` or ``sum`` (partial aggregation before the shuffle, so a node
-with a huge degree is combined map-side). The per-node table is cut from its
-lineage with ``checkpoint()`` each round, so plans stay small and a lost
-executor only recomputes one round. Convergence is checked with one small
-aggregate per round; nothing but that scalar reaches the driver.
+Every round is a join of an edge list with a per-node table and a grouped
+``min`` or ``sum`` (partial aggregation before the shuffle, so a node with a
+huge degree is combined map-side). Each round's table is cut from its lineage
+with ``checkpoint()``, so plans stay small and a lost executor only recomputes
+one round. Convergence is checked with one small aggregate per round; nothing
+but that row reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,34 +14,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
-) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest vertex id reachable from each vertex.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
-    (undirected). Min-label propagation: each round every vertex takes the
-    smallest label among itself and its neighbours. Raises if the graph has
-    not settled after ``max_rounds`` rounds instead of returning a partial
-    answer.
+    (undirected). Vertices without edges are their own component.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        labels = updated.select("id", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components not settled after {max_rounds} rounds")
+    linked = component_labels(edges)
+    return vertices.select("id").distinct().join(linked, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex that has an edge to another vertex.
+
+    Alternates two steps until the links stop changing. In the first, each
+    vertex hands its larger neighbours to the smallest vertex it knows; in
+    the second, its smaller ones. Every component ends as a star around its
+    smallest id. Distances shrink by a factor each time, so the number of
+    rounds follows the logarithm of the longest chain and needs no limit. No
+    vertex ever gathers its neighbours: both steps are a grouped ``min`` and
+    an equi-join, which adaptive execution splits for vertices of high degree.
+    """
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    ).distinct().checkpoint()
+    before = _fingerprint(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        lifted = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")
+        ).distinct()
+        smallest = lifted.groupBy("u").agg(F.min("v").alias("m"))
+        links = lifted.join(smallest, "u").where(F.col("v") != F.col("m")).select(
+            F.col("v").alias("u"), F.col("m").alias("v")
+        ).unionByName(smallest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        after = _fingerprint(links)
+        if after == before:
+            break
+        before = after
+    return links.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int]:
+    """Row count and an order-free digest of a set of links."""
+    digest = F.bit_xor(F.xxhash64("u", "v"))
+    row = links.agg(F.count(F.lit(1)), F.coalesce(digest, F.lit(0))).first()
+    return row[0], row[1]
 
 
 def bipartite_components(
@@ -49,38 +72,27 @@ def bipartite_components(
     left: str,
     right: str,
     right_ids: DataFrame | None = None,
-    max_rounds: int = 200,
 ) -> tuple[DataFrame, DataFrame]:
     """Components of a two-sided graph, labelled by the smallest ``right`` id.
 
     ``edges`` links ``left`` nodes (e.g. members) to ``right`` nodes (e.g.
     groups); the two id spaces may overlap. ``right_ids`` lists right nodes
-    that may have no edges. Each round: a left node takes the smallest label
-    of its right neighbours; a right node takes the smallest label of its
-    left neighbours. Returns (right nodes with ``component``, left nodes with
-    ``component``).
+    that may have no edges. The right nodes of one left node are linked to
+    the smallest of them, never to each other. Returns (right nodes with
+    ``component``, left nodes with ``component``).
     """
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    nodes = e.select("r")
+    first = e.groupBy("l").agg(F.min("r").alias("first"))
+    nodes = e.select(F.col("r").alias("id"))
     if right_ids is not None:
-        nodes = nodes.unionByName(right_ids.select(F.col(right).alias("r")))
-    labels = nodes.distinct().select("r", F.col("r").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        left_labels = e.join(labels, "r").groupBy("l").agg(F.min("label").alias("label"))
-        offers = e.join(left_labels, "l").groupBy("r").agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "r", "left").select(
-            "r",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        labels = updated.select("r", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            left_final = e.join(labels, "r").groupBy("l").agg(F.min("label").alias("component"))
-            return (
-                labels.select(F.col("r").alias(right), F.col("label").alias("component")),
-                left_final.select(F.col("l").alias(left), "component"),
-            )
-    raise RuntimeError(f"components not settled after {max_rounds} rounds")
+        nodes = nodes.unionByName(right_ids.select(F.col(right).alias("id")))
+    labels = connected_components(
+        nodes, e.join(first, "l").select(F.col("r").alias("src"), F.col("first").alias("dst"))
+    ).checkpoint()
+    return (
+        labels.select(F.col("id").alias(right), "component"),
+        first.join(labels, F.col("first") == F.col("id")).select(F.col("l").alias(left), "component"),
+    )
 
 
 def shared_member_pagerank(
