@@ -46,20 +46,16 @@ def position(bounds: Column, value: Column, n: int) -> Column:
     )
 
 
-def find_splitters(sizes: DataFrame, ranges: int, tolerance: float, probes: int = 4096) -> list[Splitter]:
-    """Splitters that cut ``sizes`` (key long, size long) into ``ranges`` of equal bytes.
+def find_splitters(sizes: DataFrame, targets: list[float], slack: float = 0.0, probes: int = 4096) -> list[Splitter]:
+    """For every target a splitter of ``sizes`` (key long, size long) with so many bytes below it.
 
     Every pass counts the exact bytes below up to ``probes`` candidate keys
     and keeps, for each splitter, the two nearest around its target. A
-    splitter is done when the bytes below it are within ``tolerance`` of a
-    range's bytes, or when a single key is left between the two; that key is
-    then divided: ``share`` says which part of its rows stays below.
+    splitter is done when the bytes below it are within ``slack`` of its
+    target, or when a single key is left between the two; that key is then
+    divided: ``share`` says which part of its rows stays below.
     """
     least, most, total = sizes.agg(F.min("key"), F.max("key"), F.sum("size")).first()
-    if total is None:
-        return []
-    slack = tolerance * total / ranges
-    targets = [total * i / ranges for i in range(1, ranges)]
     spans = [(least, 0, most + 1, total) for _ in targets]  # key, bytes below it; key, bytes below it
     done: dict[int, Splitter] = {}
     while True:
@@ -117,7 +113,8 @@ def shard_by_bytes(
     )
     rows = docs.select(*kept, text_bytes(F.col(text_column)).alias("size"), place.alias("_place"))
     sizes = rows.select("_place", "_place.key", "size").checkpoint()
-    splitters = find_splitters(sizes, shards * slices, tolerance)
+    each = (sizes.agg(F.sum("size")).first()[0] or 0) / (shards * slices)
+    splitters = find_splitters(sizes, [i * each for i in range(1, shards * slices)], tolerance * each) if each else []
     bounds = F.arrays_zip(
         long_array([k for k, _ in splitters]),
         F.split(F.lit(",".join(repr(s) for _, s in splitters)), ",").cast("array<double>"),

@@ -58,15 +58,16 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int = 4) -> DataFrame:
-    """(id, fingerprint) of every row."""
+    """(id, row, fingerprint) of every row; ``row`` is a hash of id and text."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), np.int64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found)], ["id", "row", "fingerprint"])
 
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return source.mapInArrow(batches, "id long, fingerprint long")
+    row = F.xxhash64(F.col(id_column), F.col(text_column))
+    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), row.alias("row"))
+    return source.mapInArrow(batches, "id long, row long, fingerprint long")
 
 
 def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
@@ -202,6 +203,21 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 4, bucket_rows: int
     return grouped.select("band", "key", "part", "fingerprint").mapInArrow(batches, "src long, dst long")
 
 
+def _grouped_rows(docs: DataFrame, id_column: str, text_column: str, shingle: int, max_bits: int) -> DataFrame:
+    """(id, row, fingerprint, component_id, component): every row with its group."""
+    checkpoint_root(docs.sparkSession)
+    prints = with_fingerprints(docs, id_column, text_column, shingle).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
+    labels = component_labels(linked_fingerprints(distinct.select("fingerprint"), max_bits)).withColumnRenamed(
+        "id", "fingerprint"
+    )
+    grouped = distinct.join(labels, "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    )
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(grouped.join(smallest, "component").drop("first_id"), "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4, max_bits: int = 4
 ) -> DataFrame:
@@ -213,18 +229,24 @@ def near_duplicate_groups(
     but never name a group unless it has no other id. An empty table gives an
     empty result. Other columns of ``docs`` are not read.
     """
-    checkpoint_root(docs.sparkSession)
-    prints = with_fingerprints(docs, id_column, text_column, shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
-    labels = component_labels(linked_fingerprints(distinct.select("fingerprint"), max_bits)).withColumnRenamed(
-        "id", "fingerprint"
-    )
-    grouped = distinct.join(labels, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    rows = _grouped_rows(docs, id_column, text_column, shingle, max_bits)
+    return rows.select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, all columns kept: the one with the smallest id.
+
+    Ids may repeat or be null: a null id counts as the largest, among several
+    texts with a group's smallest id one is chosen, and of rows equal in id
+    and text one is kept.
+    """
+    rows = _grouped_rows(docs, id_column, text_column, shingle, max_bits)
+    order = F.struct(F.col("id").isNull(), F.col("id"), F.col("row"))
+    first = rows.groupBy("component").agg(F.min(order)["row"].alias("_first")).select("_first")
+    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_column), F.col(text_column)))
+    return keyed.join(first, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def simhash_near_duplicates(spark, tables_dir: str) -> DataFrame:
