@@ -138,7 +138,10 @@ def _find_blocks(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _edge_pieces(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
-    """(anchor, id, row, start, piece): the bytes of every unsure block."""
+    """(anchor, id, row, start, piece): the bytes of every unsure block.
+
+    Reads all columns of ``docs``, so Spark can use the same shuffled documents again for the final cut.
+    """
     listed = unsure.groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "block")).alias("b"))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +157,7 @@ def _edge_pieces(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
                     pa.array(np.full(n, batch.column(1)[i].as_py(), np.int32)), pa.array(starts), pa.array(pieces, pa.binary()),
                 ], ["anchor", "id", "row", "start", "piece"])
 
-    return docs.join(listed, ["id", "row"]).select("id", "row", "text", "b.anchor", "b.block").mapInArrow(
+    return docs.join(listed, ["id", "row"]).select("id", "row", "text", "b.anchor", "b.block", "unnamed").mapInArrow(
         batches, "anchor long, id long, row int, start long, piece binary"
     )
 
