@@ -102,7 +102,6 @@ def shared_member_pagerank(
     groups: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank of groups whose edge weights count shared members.
 
@@ -134,8 +133,10 @@ def shared_member_pagerank(
         F.coalesce("w_total", F.lit(0)).cast("double").alias("w_total"),
     )
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("g").alias(group), F.lit(0.0).alias("rank"))
     state = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         x = state.select("g", F.when(F.col("w_total") > 0, F.col("rank") / F.col("w_total")).otherwise(0.0).alias("x"))
         s = edges.join(x, "g").groupBy("m").agg(F.sum("x").alias("s"))
         inflow = edges.join(s, "m").groupBy("g").agg(F.sum("s").alias("inflow"))
@@ -152,4 +153,3 @@ def shared_member_pagerank(
         state = nxt.drop("old")
         if delta is not None and delta < tolerance:
             return state.select(F.col("g").alias(group), "rank")
-    raise RuntimeError(f"ranks not converged after {max_rounds} rounds")

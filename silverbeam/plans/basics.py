@@ -71,24 +71,18 @@ def _with_view(spark: SparkSession, tables_dir: str) -> str:
 
 
 def derived_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The location report written as nested subqueries in Spark SQL."""
-    source = _with_view(spark, tables_dir)
+    """New members per location and year, counted in SQL from a table of first joins that exists only in the query."""
     return spark.sql(
-        f"""
-        SELECT country, state, city, anio, count(member_id) AS cont_members
-        FROM (
-            SELECT country, state, city, member_id, joined,
-                   year(joined) AS anio, month(joined) AS mes
-            FROM (
-                SELECT country, state, city, member_id, min(joined) AS joined
-                FROM {source} m
-                GROUP BY 1, 2, 3, 4
-            ) x
-        ) y
-        WHERE state NOT IN ('ca') AND city NOT IN ('Chicago Park')
-        GROUP BY 1, 2, 3, 4
-        ORDER BY 1, 2, 3, 4
         """
+        SELECT country, state, city, year(first_join) AS anio, count(member_id) AS cont_members
+        FROM (SELECT country, state, city, member_id, min(joined) AS first_join
+              FROM {members}
+              WHERE state <> 'ca' AND city <> 'Chicago Park'
+              GROUP BY ALL)
+        GROUP BY ALL
+        ORDER BY ALL
+        """,
+        members=read_named(spark, tables_dir, "members"),
     )
 
 
@@ -121,7 +115,7 @@ def cast_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.select(
         "member_id",
         F.col("group_id").cast("string").alias("group_text"),
-        F.col("group_id").cast("string").cast("int").alias("group_int"),
+        F.col("group_id").cast("string").try_cast("int").alias("group_int"),
         F.col("state").try_cast("int").alias("state_int"),
     )
 

@@ -52,32 +52,18 @@ def new_members_by_city(members: DataFrame) -> DataFrame:
 
 
 def new_members_by_city_sql(spark: SparkSession, members: DataFrame, prefix: str = "") -> DataFrame:
-    """The city report through three stacked session views, unsorted.
+    """The city report in SQL, unsorted, through two session views.
 
-    Views ``<prefix>members_first_join``, ``<prefix>members_first_join_calendar``
-    and ``<prefix>members_new_by_city`` stay defined and can be read back with
-    ``spark.table``.
+    ``<prefix>member_start_years`` has the year in which each member first
+    joined in each city, ``<prefix>city_intake`` counts them. Both stay
+    defined and can be read back with ``spark.table``.
     """
-    source = f"{prefix}members_bronze"
-    members.createOrReplaceTempView(source)
+    years, intake = f"{prefix}member_start_years", f"{prefix}city_intake"
     spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY VIEW {prefix}members_first_join AS
-            SELECT city, member_id, min(joined) AS joined
-            FROM {source}
-            GROUP BY 1, 2"""
-    )
-    spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY VIEW {prefix}members_first_join_calendar AS
-            SELECT city, member_id, joined, year(joined) AS anio, month(joined) AS mes
-            FROM {prefix}members_first_join"""
-    )
-    spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY VIEW {prefix}members_new_by_city AS
-            SELECT city, anio, count(member_id) AS cont_members
-            FROM {prefix}members_first_join_calendar
-            GROUP BY 1, 2"""
-    )
-    return spark.table(f"{prefix}members_new_by_city")
+        "SELECT city, member_id, year(min(joined)) AS anio FROM {members} GROUP BY ALL", members=members
+    ).createOrReplaceTempView(years)
+    spark.sql(f"SELECT city, anio, count(member_id) AS cont_members FROM {years} GROUP BY ALL").createOrReplaceTempView(intake)
+    return spark.table(intake)
 
 
 def new_members_by_location(members: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def group_category_classifier(groups: DataFrame, categories: DataFrame, model_di
     pipeline = Pipeline(
         stages=[
             indexer,
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+"),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="features", minDocFreq=1),
             LogisticRegression(maxIter=40, regParam=0.01, family="multinomial"),

@@ -114,11 +114,13 @@ def read_matching(
     The regular expression must match the whole path. Folders whose names
     start with ``_`` or ``.`` are skipped by Spark's listing. The filter is on
     the ``_metadata.file_path`` column, which Spark uses to prune files
-    before reading them.
+    before reading them. Without ``schema`` the columns are those of a file
+    that matches, whatever else lies below ``root``.
     """
-    reader = spark.read.format(format).option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(root)
-    columns = df.columns
-    return df.where(F.col("_metadata.file_path").rlike(f"^(?:{pattern})$")).select(*columns)
+    matches = F.col("_metadata.file_path").rlike(f"^(?:{pattern})$")
+    if schema is None:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        found = listing.where(matches).select(F.min("path")).first()[0]
+        schema = spark.read.format(format).load(found or root).schema
+    df = spark.read.format(format).option("recursiveFileLookup", "true").schema(schema).load(root)
+    return df.where(matches).select(*df.columns)

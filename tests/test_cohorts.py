@@ -72,7 +72,7 @@ def test_city_report_golden_in_order(golden):
 def test_city_sql_report_equals_dataframe_route(spark, golden):
     got = rows_of_spark(cr.new_members_by_city_sql(spark, golden, "golden_"))
     assert got == rows_of_spark(cr.new_members_by_city(golden))
-    assert spark.table("golden_members_first_join").count() == 11
+    assert spark.table("golden_member_start_years").count() == 11
     assert cr.new_members_by_city_sql(spark, golden, "golden_").columns == ["city", "anio", "cont_members"]
 
 
