@@ -45,13 +45,16 @@ def shingle_texts(tokens: Column, width: int) -> Column:
     ))
 
 
-def smallest_per_bin(ordered: Column) -> Column:
-    """The first of ``ordered`` hashes in each of ``2**c`` equal bins, ``2**c`` being at least their number."""
-    shift = F.lit(64) - F.greatest(F.ceil(F.log2(F.size(ordered).cast("double"))).cast("int"), F.lit(1))
+def bin_shift(ordered: Column) -> Column:
+    """How far to shift a hash for its bin, with ``2**c`` bins for up to ``2**c`` hashes."""
+    return F.lit(64) - F.greatest(F.ceil(F.log2(F.size(ordered).cast("double"))).cast("int"), F.lit(1))
+
+
+def smallest_per_bin(ordered: Column, shift: Column) -> Column:
+    """The first of ``ordered`` hashes in each bin."""
     return F.filter(
         ordered,
-        lambda h, i: (i == 0) | (F.call_function("shiftright", h, shift)
-                                 != F.call_function("shiftright", F.get(ordered, i - 1), shift)),
+        lambda h, i: (i == 0) | (F.call_function("shiftright", h.bitwiseXOR(F.get(ordered, i - 1)), shift) != 0),
     )
 
 
@@ -96,9 +99,9 @@ def find_contained_items(
     )
     hashes = source.select("row_hash", words(F.col("text")).alias("tokens")).select(
         "row_hash", F.sort_array(shingle_hashes(F.col("tokens"), width)).alias("ordered")
-    )
+    ).withColumn("shift", bin_shift(F.col("ordered")))
     # Outer, since a plain explode is guarded by a pushed filter that would compute the hashes anew for each element.
-    signatures = hashes.select("row_hash", F.explode_outer(smallest_per_bin(F.col("ordered"))).alias("hash"))
+    signatures = hashes.select("row_hash", F.explode_outer(smallest_per_bin(F.col("ordered"), F.col("shift"))).alias("hash"))
     found = signatures.join(small(lookup.select("item", "hash"), broadcast_rows), "hash").select("row_hash", "item")
     short = lookup.where("short").select("item", "hash")
     if not short.isEmpty():
