@@ -9,7 +9,7 @@ No machine could sort all suffixes of a large corpus, and few need sorting:
 
 1. Every window of ``length`` bytes has an anchor, the string of ``GRAM`` bytes in
    it with the smallest hash. Equal windows have equal anchors. Neighbouring
-   windows with one anchor form a block, about one for every 35 bytes.
+   windows with one anchor form a block, about one for every 39 bytes.
 2. Blocks meet by anchor. A block equal to an earlier one is a repeat as a
    whole. A block that is alone with its anchor has no repeat in it.
 3. Only where different blocks share an anchor, at the edges of repeated
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from silverbeam.llm.words import BASE, BASE_INVERSE, mix, powers, span_hashes, text_slices
 from silverbeam.workspace import checkpoint_root
 
-GRAM = 32
+GRAM = 24
 #: A block is stored as start * SPAN + number of windows.
 SPAN = 1 << 10
 #: Blocks looked at together before they are sent, and suffixes sorted at once; both bound a task's memory.
