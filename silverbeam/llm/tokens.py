@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from silverbeam.workspace import scratch_folder
 SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 COUNTS = np.array([1] + [n for n, _ in SELECTORS])
 BLOCK = 4096
-#: Ids in a stored run of documents, and pieces of text whose ids a worker remembers.
-RUN_IDS, REMEMBERED = 1 << 18, 500_000
+#: Bytes of text in a stored run of documents, and pieces of text whose ids a worker remembers.
+RUN_BYTES, REMEMBERED = 1 << 21, 1_000_000
 RUNS = "part int, first long, doc_ids array<bigint>, lengths array<int>, words binary, blocks binary, escapes binary"
 
 
@@ -98,31 +99,57 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        cut = [text.split(" ") for text in texts]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # byte-level sign of a space
+        self.forget()
+
+    def forget(self) -> None:
+        """Remember nothing but the number 0 of all pieces at which no text may be cut."""
+        self.known: dict[str, int] = {}
+        self.ids, self.begins, self.counts = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, how many each has), every text encoded in one go."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of ``pieces``, each with a space before it."""
+        plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
+        self.known.update(dict.fromkeys(pieces, 0))
+        self.known.update(zip(plain, range(len(self.counts), len(self.counts) + len(plain))))
+        for low in range(0, len(plain), 4096):
+            some = plain[low:low + 4096]
+            ids, _ = self.whole([" " + " ".join(some)])
+            counts = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
+            if len(counts) != len(some):
+                ids, counts = self.whole([" " + p for p in some])
+            self.begins = np.append(self.begins, len(self.ids) + np.cumsum(counts) - counts)
+            self.counts = np.append(self.counts, counts)
+            self.ids = np.append(self.ids, ids)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, how many each has); no text may be null."""
+        cut = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        pieces = cut.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self.whole([" " + p for p in plain])))
-        firsts = self.whole([pieces[0] for pieces in cut])
-        out = []
-        for text, first, pieces in zip(texts, firsts, cut):
-            ids = list(map(self.known.__getitem__, pieces))
-            if None in ids:
-                out += self.whole([text])
-            else:
-                ids[0] = first
-                out.append(b"".join(ids))
-        return out
+            self.forget()
+        self.learn([p for p in distinct if p not in self.known])
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        begins, counts = self.begins[numbers], self.counts[numbers]
+        # A text's first piece has no space before it; where a text may not be cut, the whole text stands in for it.
+        firsts = np.cumsum(sizes := pc.list_value_length(cut).to_numpy()) - sizes
+        uncut = np.logical_or.reduceat(numbers == 0, firsts)
+        counts[np.repeat(uncut, sizes)] = 0
+        ids, lengths = self.whole([
+            texts[i].as_py() if odd else distinct[code]
+            for i, (odd, code) in enumerate(zip(uncut, pieces.indices.to_numpy()[firsts]))
+        ])
+        begins[firsts], counts[firsts] = len(self.ids) + np.cumsum(lengths) - lengths, lengths
+        places = np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+        return np.append(self.ids, ids)[places], np.add.reduceat(counts, firsts)
 
 
 ENCODERS: dict[str, Encoder] = {}
@@ -137,30 +164,26 @@ def write_token_files(
     share an id are ordered by a hash of their text. ``tokenizer_file`` must
     be readable at the same path on every executor.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in ENCODERS:
             ENCODERS[tokenizer_file] = Encoder(tokenizer_file)
         encoder, part, first = ENCODERS[tokenizer_file], TaskContext.get().partitionId(), 0
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), batch.column(1)
+            names, texts = batch.column(0), batch.column(1).fill_null("")
+            ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
             low = 0
             while low < len(names):
-                made: list[bytes] = []
-                size = 0
-                while low + len(made) < len(names) and size < 4 * RUN_IDS:
-                    at = low + len(made)
-                    found = [ids + end for ids in encoder.encode([t.as_py() or "" for t in texts[at:at + 64]])]
-                    made += found
-                    size += sum(map(len, found))
-                ids = np.frombuffer(b"".join(made), dtype="<u4").astype(np.uint64)
+                # As many texts as fit the run, or one that is longer.
+                high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + RUN_BYTES, side="right")))
+                ids, lengths = encoder.encode(texts[low:high])
+                ids = np.insert(ids, np.cumsum(lengths), end_id).astype(np.uint64)
                 words, blocks, escapes = pack(ids)
-                row = (part, first, names[low:low + len(made)], [len(m) // 4 for m in made],
+                row = (part, first, names[low:high].to_pylist(), lengths + 1,
                        words.tobytes(), blocks.astype("<i8").tobytes(), escapes.tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, RUN_TYPES)], RUN_NAMES)
                 first += len(ids)
-                low += len(made)
+                low = high
 
     order = [F.col("id"), F.xxhash64("text")]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
