@@ -23,7 +23,7 @@ from pyspark.ml.evaluation import (
     RegressionEvaluator,
 )
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -122,129 +122,91 @@ def group_category_classifier_job(spark: SparkSession, tables_dir: str) -> DataF
 # Group recommendation from who joins which groups (implicit feedback)
 # --------------------------------------------------------------------------
 
-_INT_MAX = 2**31 - 1
+#: Members are put into this many segments of like taste; groups are ranked for each.
+SEGMENTS = 64
 
 
-def _check_int_ids(pairs: DataFrame) -> None:
-    lo_m, hi_m, lo_g, hi_g = pairs.agg(
-        F.min("member_id"), F.max("member_id"), F.min("group_id"), F.max("group_id")
-    ).first()
-    for v in (lo_m, hi_m, lo_g, hi_g):
-        if v is not None and not (-_INT_MAX - 1 <= v <= _INT_MAX):
-            raise ValueError("ALS needs member and group ids within 32-bit integers")
+def _rank_groups_by_segment(model, groups: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
+    """(user, segment) and (segment, grank, group_id, score), the latter for every group in every segment.
 
-
-# Most-joined groups of each city offered to the members living there.
-CITY_CANDIDATES = 20
+    ``groups`` maps ``group_id`` to the model's ``item``. A segment's score
+    for a group is the dot product of the segment's centre and the group's
+    factors; a group that the model has not seen scores zero.
+    """
+    users = model.userFactors.select(F.col("id").alias("user"), array_to_vector("features").alias("taste"))
+    clusters = KMeans(k=segments, featuresCol="taste", predictionCol="segment", seed=HOLDOUT_SEED).fit(users)
+    centres = F.array(*[F.array(*map(F.lit, map(float, centre))) for centre in clusters.clusterCenters()])
+    dot = F.aggregate(F.zip_with("centre", "features", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    scored = (
+        groups.join(model.itemFactors.withColumnRenamed("id", "item"), "item", "left")
+        .select("group_id", "features", F.posexplode(centres).alias("segment", "centre"))
+        .select("segment", "group_id", F.coalesce(dot, F.lit(0.0)).alias("score"))
+    )
+    # Every segment ranks the same number of groups, so its ranks follow from those over all segments.
+    ranked = consecutive_rank(scored, [F.asc("segment"), F.desc("score"), F.asc("group_id")], "grank")
+    ranked = ranked.withColumn("grank", F.col("grank") - F.col("segment") * F.lit(groups.count()))
+    return clusters.transform(users).select("user", "segment"), ranked
 
 
-def _first_unjoined_by_popularity(pairs: DataFrame, ranked: DataFrame, n_groups: int, k: int) -> DataFrame:
-    """(member_id, group_id): the ``k`` most popular groups each member has not joined.
+def _recommend(model, pairs: DataFrame, people: DataFrame, groups: DataFrame, k: int, segments: int) -> DataFrame:
+    """The ``k`` groups ranked highest for each member's segment that the member has not joined.
 
-    Works on the gaps between the popularity ranks of a member's joined
-    groups: the wanted ranks are the first ``k`` integers in those gaps, so
-    no member is ever paired with the whole ranking.
+    If a member's i-th best ranked group has rank r, then r - i better groups
+    are not joined; so the j-th group not joined has rank j plus the number of
+    joined groups for which r - i is below j. No member meets the whole ranking.
     """
-    joined = pairs.join(ranked, "group_id").select("member_id", "grank")
-    w = Window.partitionBy("member_id").orderBy("grank")
-    inner = joined.select(
-        "member_id",
-        (F.coalesce(F.lag("grank").over(w), F.lit(0)) + 1).alias("start"),
-        (F.col("grank") - 1).alias("end"),
-    )
-    tail = joined.groupBy("member_id").agg((F.max("grank") + 1).alias("start")).withColumn(
-        "end", F.lit(n_groups).cast("bigint")
+    tastes, ranked = _rank_groups_by_segment(model, groups, segments)
+    members = people.join(tastes, "user", "left").select("member_id", F.coalesce("segment", F.lit(0)).alias("segment"))
+    joined = members.join(pairs, "member_id", "left").join(
+        ranked.select("segment", "group_id", "grank"), ["segment", "group_id"], "left"
     )
-    gaps = inner.unionByName(tail).where(F.col("end") >= F.col("start"))
-    gaps = gaps.withColumn("len", F.col("end") - F.col("start") + 1)
-    earlier = Window.partitionBy("member_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    needed = gaps.withColumn("before", F.coalesce(F.sum("len").over(earlier), F.lit(0))).where(
-        F.col("before") < k
-    )
-    take = F.least(F.col("len"), F.lit(k) - F.col("before"))
-    picks = needed.select(
-        "member_id", F.explode(F.sequence(F.col("start"), F.col("start") + take - 1)).alias("grank")
-    )
-    return picks.join(ranked, "grank").select("member_id", "group_id")
-
-
-def _recommend(model, pairs: DataFrame, lives: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` unjoined groups per member by the model's score, among a
-    bounded candidate set: the most-joined groups of the member's cities and
-    the ``k`` most popular groups the member has not joined (which makes the
-    result exactly ``min(k, unjoined groups)`` rows). Scores are dot products
-    of the model's factors, joined on member and group ids."""
-    popularity = pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = consecutive_rank(popularity, [F.desc("n"), F.asc("group_id")], "grank").select("group_id", "grank")
-    n_groups = popularity.count()
-    fallback = _first_unjoined_by_popularity(pairs, ranked, n_groups, k)
-
-    local = lives.join(pairs, "member_id").groupBy("city", "group_id").agg(F.count(F.lit(1)).alias("n"))
-    top_local = local.withColumn(
-        "r", F.row_number().over(Window.partitionBy("city").orderBy(F.desc("n"), F.asc("group_id")))
-    ).where(F.col("r") <= CITY_CANDIDATES)
-    near = lives.join(top_local.select("city", "group_id"), "city").select("member_id", "group_id")
-
-    candidates = fallback.unionByName(near).distinct().join(pairs, ["member_id", "group_id"], "left_anti")
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("member_id"), F.col("features").alias("u"))
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("group_id"), F.col("features").alias("v"))
-    dot = F.aggregate(
-        F.zip_with("u", "v", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda acc, x: acc + x
-    )
-    scored = candidates.join(users, "member_id").join(items, "group_id").select("member_id", "group_id", dot.alias("score"))
-    w = Window.partitionBy("member_id").orderBy(F.desc("score"), F.asc("group_id"))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "member_id", F.col("rank").cast("int").alias("rank"), "group_id", "score"
+    place = F.row_number().over(Window.partitionBy("member_id").orderBy(F.asc_nulls_last("grank")))
+    free = joined.withColumn("better", F.col("grank") - place).groupBy("member_id", "segment").agg(
+        F.array(*[F.count_if(F.col("better") < j) + j for j in range(1, k + 1)]).alias("granks")
     )
+    return free.select("member_id", "segment", F.posexplode("granks").alias("at", "grank")).join(
+        ranked, ["segment", "grank"]
+    ).select("member_id", (F.col("at") + 1).cast("int").alias("rank"), "group_id", "score")
 
 
-def group_recommendation(members: DataFrame, model_dir: str, k: int = 10) -> ModelRun:
+def group_recommendation(members: DataFrame, model_dir: str, k: int = 10, segments: int = SEGMENTS) -> ModelRun:
     """``k`` groups per member that the member has not joined, ranked by an
     implicit-feedback ALS model; held-out precision@k is reported.
 
-    Members are never scored against every group: each is scored only on a
-    bounded candidate set (see ``_recommend``)."""
-    pairs = (
-        members.where(F.col("member_id").isNotNull())
-        .select("member_id", "group_id")
-        .distinct()
-        .checkpoint()
-    )
-    _check_int_ids(pairs)
-    n_items = pairs.select("group_id").distinct().count()
+    All groups of ``members`` take part, those without a known member too. A
+    member has fewer than ``k`` rows only if it has joined all other groups.
+    Members are not scored one by one: those of like taste form ``segments``
+    segments, each of which ranks all groups. Ids may be any 64-bit integers.
+    """
+    known = members.where(F.col("member_id").isNotNull())
+    pairs = known.where(F.col("group_id").isNotNull()).select("member_id", "group_id").distinct().checkpoint()
+    # The model numbers its users and items with 32-bit integers.
+    people = consecutive_rank(known.select("member_id").distinct(), [F.asc("member_id")], "user").select(
+        "member_id", F.col("user").cast("int")
+    ).checkpoint()
+    groups = consecutive_rank(members.select("group_id").dropna().distinct(), [F.asc("group_id")], "item").select(
+        "group_id", F.col("item").cast("int")
+    ).checkpoint()
     als = ALS(
-        userCol="member_id", itemCol="group_id", ratingCol="rating", implicitPrefs=True,
+        userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True,
         rank=16, maxIter=10, regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=HOLDOUT_SEED,
     )
-    rated = pairs.select(
-        F.col("member_id").cast("int").alias("member_id"),
-        F.col("group_id").cast("int").alias("group_id"),
-        F.lit(1.0).alias("rating"),
-    )
-    train = rated.where(~held_out("member_id", "group_id"))
+    rated = pairs.join(people, "member_id").join(groups, "group_id").withColumn("rating", F.lit(1.0)).checkpoint()
     test = pairs.where(held_out("member_id", "group_id"))
-    trial = als.fit(train)
-    lives = (
-        members.where(F.col("member_id").isNotNull() & F.col("city").isNotNull())
-        .select("member_id", "city")
-        .distinct()
-        .checkpoint()
-    )
-    train_pairs = train.select(F.col("member_id").cast("bigint"), F.col("group_id").cast("bigint")).checkpoint()
-    test_users = test.select("member_id").distinct()
-    recs = _recommend(trial, train_pairs, lives, k).join(test_users, "member_id", "left_semi")
-    truth = test.groupBy("member_id").agg(F.collect_list(F.col("group_id").cast("double")).alias("label"))
-    ranked = recs.groupBy("member_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "group_id"))), lambda s: s["group_id"].cast("double")).alias("prediction")
-    )
-    scored = truth.join(ranked, "member_id", "left").withColumn(
-        "prediction", F.coalesce(F.col("prediction"), F.array().cast("array<double>"))
-    )
-    precision = RankingEvaluator(metricName="precisionAtK", k=k).evaluate(scored) if test_users.limit(1).count() else None
+    test_people = people.join(test, "member_id", "left_semi")
+    precision = None
+    if not test.isEmpty() and not (train := rated.where(~held_out("member_id", "group_id"))).isEmpty():
+        recs = _recommend(als.fit(train), train.select("member_id", "group_id"), test_people, groups, k, segments)
+        truth = test.groupBy("member_id").agg(F.collect_list(F.col("group_id").cast("double")).alias("label"))
+        ranked = recs.groupBy("member_id").agg(F.array_sort(F.collect_list(F.struct("rank", "group_id"))).alias("found"))
+        scored = truth.join(ranked, "member_id", "left").select("label", F.coalesce(
+            F.transform("found", lambda r: r["group_id"].cast("double")), F.array().cast("array<double>")
+        ).alias("prediction"))
+        precision = RankingEvaluator(metricName="precisionAtK", k=k).evaluate(scored)
     model = als.fit(rated)
-    metrics = {"held_out_precision_at_k": precision, "k": k, "items": n_items}
+    metrics = {"held_out_precision_at_k": precision, "k": k, "items": groups.count()}
     path = _save(model, model_dir, metrics)
-    return ModelRun(_recommend(model, pairs, lives, k), metrics, path)
+    return ModelRun(_recommend(model, pairs, people, groups, k, segments), metrics, path)
 
 
 def group_recommendation_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_recommendations_exclude_joined_groups_and_fill_ten(spark, sf, tmp_dir):
     recs = run.predictions.toPandas()
     pairs = members.where(F.col("member_id").isNotNull()).select("member_id", "group_id").distinct().toPandas()
     joined = pairs.groupby("member_id").group_id.apply(set).to_dict()
-    n_groups = pairs.group_id.nunique()
+    n_groups = members.select("group_id").dropna().distinct().count()
     assert set(recs.member_id) == set(joined)
     for member, rows in recs.groupby("member_id"):
         rows = rows.sort_values("rank")
@@ -55,6 +55,18 @@ def test_recommendations_exclude_joined_groups_and_fill_ten(spark, sf, tmp_dir):
     assert "held_out_precision_at_k" in _metrics(run)
 
 
+def test_recommendations_cover_large_ids_and_groups_without_known_members(spark, tmp_dir):
+    big = 1 << 40
+    rows = [(big + m, big * g) for m in range(12) for g in range(1, 5) if (m + g) % 3]
+    members = spark.createDataFrame(rows + [(None, 7), (big, None), (big + 99, None)], "member_id long, group_id long")
+    recs = models.group_recommendation(members, tmp_dir, segments=3).predictions.toPandas()
+    groups, joined = {7} | {g for _, g in rows}, {}
+    for member, group in rows:
+        joined.setdefault(member, set()).add(group)
+    joined[big + 99] = set()
+    assert {m: set(r.group_id) for m, r in recs.groupby("member_id")} == {m: groups - own for m, own in joined.items()}
+
+
 def test_churn_probabilities(spark, sf, tmp_dir):
     members = spark.read.parquet(os.path.join(sf, "members.parquet"))
     run = models.member_churn_classifier(members, tmp_dir)
