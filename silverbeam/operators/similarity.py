@@ -4,13 +4,14 @@ Emitting every pair of sets that share an element is quadratic in the
 number of sets per element; one element found in very many sets (a member of
 thousands of groups) would dominate. Both operators here first generate a
 reduced set of *candidate* pairs, then count each candidate's intersection
-exactly by probing the larger set with the elements of the smaller one.
+exactly.
 
 * :func:`overlap_pairs` – all pairs sharing at least ``min_shared`` elements,
   exactly. Candidates come from prefix filtering: order elements by global
   frequency (most frequent last); two sets sharing ``t`` elements must share
   one of their first ``|S| - t + 1`` elements, so the ``t - 1`` most frequent
-  elements of every set never generate pairs.
+  elements of every set never generate pairs. They are looked up afterwards,
+  for the candidates only.
 * :func:`minhash_similar_pairs` – pairs whose Jaccard similarity is likely
   above a threshold, from locality-sensitive hashing of MinHash signatures;
   only pairs that collide in some band are compared.
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 
 
 def _pairs_by_element(elems: DataFrame) -> DataFrame:
-    """Distinct (a, b), a < b, of sets sharing an element of ``elems(s, e)``."""
+    """(a, b, shared), a < b, of sets sharing elements of ``elems(s, e)``, and how many they share."""
     left = elems.select(F.col("s").alias("a"), "e")
     right = elems.select(F.col("s").alias("b"), "e")
-    return left.join(right, "e").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    pairs = left.join(right, "e").where(F.col("a") < F.col("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def exact_shared(candidates: DataFrame, elems: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -73,10 +75,19 @@ def overlap_pairs(df: DataFrame, set_col: str, elem_col: str, min_shared: int =
     # before the shuffle, so a huge set is never ranked in one place.
     w = Window.partitionBy("s").orderBy(F.desc("freq"), F.desc("e"))
     tail = ranked.withColumn("pos", F.row_number().over(w)).where(F.col("pos") < min_shared)
-    prefix = ranked.select("s", "e").join(tail.select("s", "e"), ["s", "e"], "left_anti")
-    candidates = _pairs_by_element(prefix)
-    counted = exact_shared(candidates, elems, sizes).where(F.col("shared") >= min_shared)
-    return counted.select(
+    tail = tail.select("s", "e").checkpoint()
+    prefix = ranked.select("s", "e").join(tail, ["s", "e"], "left_anti").checkpoint()
+    candidates = _pairs_by_element(prefix).checkpoint()
+
+    def hits(of: str, other: str, elements: DataFrame) -> DataFrame:
+        """A row for each left-out element of set ``of`` among ``elements`` of set ``other``."""
+        left_out = candidates.select("a", "b").join(tail.withColumnRenamed("s", of), of)
+        return left_out.join(elements.withColumnRenamed("s", other), [other, "e"]).select("a", "b", F.lit(1).alias("shared"))
+
+    shared = candidates.unionByName(hits("a", "b", elems)).unionByName(hits("b", "a", prefix))
+    counted = shared.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+    size_a, size_b = (sizes.select(F.col("s").alias(c), F.col("n").alias(f"size_{c}")) for c in "ab")
+    return counted.join(size_a, "a").join(size_b, "b").select(
         "a",
         "b",
         "shared",

@@ -77,7 +77,7 @@ def new_members_by_location(members: DataFrame) -> DataFrame:
 
 
 def build_silver(
-    spark: SparkSession, members: DataFrame, silver_root: str, on_step=None
+    spark: SparkSession, members: DataFrame, silver_root: str, on_step=None, table_format: str = "parquet"
 ) -> dict[str, str]:
     """Write the three silver tables under ``silver_root``; return name -> path.
 
@@ -100,7 +100,7 @@ def build_silver(
         if on_step is not None:
             on_step(f"silver:{name}")
         path = os.path.join(silver_root, name)
-        write_table(report, path)
+        write_table(report, path, table_format)
         paths[name] = path
     return paths
 
@@ -225,16 +225,17 @@ def new_members_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_members_by_clean_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First-join counts per cleaned (country, state, city) and year."""
-    members = read_named(spark, tables_dir, "members")
-    cleaned = members.select(
-        clean_place("country").alias("country"),
-        clean_place("state").alias("state"),
-        clean_place("city").alias("city"),
-        "member_id",
-        "joined",
-    )
-    return new_entities(cleaned, ["country", "state", "city"])
+    """First-join counts per cleaned (country, state, city) and year.
+
+    Members are first reduced to their earliest join per place as written, and
+    each distinct place is cleaned once.
+    """
+    place = ["country", "state", "city"]
+    members = first_seen(read_named(spark, tables_dir, "members"), place)
+    written = members.select(F.struct(*place).alias("written")).distinct()
+    cleaned = written.select("written", *[clean_place(f"written.{c}").alias(c) for c in place])
+    joins = members.select(F.struct(*place).alias("written"), "member_id", "joined").join(cleaned, "written")
+    return new_entities(joins, place)
 
 
 def new_members_by_category_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:

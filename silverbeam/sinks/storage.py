@@ -27,13 +27,17 @@ def is_local(path: str) -> bool:
     return path.startswith("file:") or not _SCHEME.match(path)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system as objects of Hadoop's file system API."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _hadoop(path: str):
     spark = SparkSession.getActiveSession()
     if spark is None:
         raise RuntimeError(f"a Spark session is needed to reach {path}")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.sparkContext._jvm, *hadoop_path(spark, path)
 
 
 def read_text(path: str) -> str | None:

@@ -1,9 +1,9 @@
 """Replacing a stored table without ever exposing a half-written one.
 
-A table written by :func:`write_table` is a folder holding three data slots
-(``_slot-0`` to ``_slot-2``), a ``_current`` file naming the slot that holds
-the committed contents, and optionally a ``_pinned`` file naming a slot that
-a serving table still reads (see :func:`pin_slot`). A write goes to a slot
+A table written by :func:`write_table` is a folder holding four data slots
+(``_slot-0`` to ``_slot-3``), a ``_current`` file naming the slot that holds
+the committed contents, and optionally a ``_pinned`` file naming the slots
+that a serving table may read (see :func:`pin_slots`). A write goes to a slot
 that is neither current nor pinned (Spark's overwrite replaces what that slot
 held), and only after the Spark job has succeeded is ``_current`` replaced,
 with an atomic rename. So:
@@ -37,7 +37,7 @@ from silverbeam.sinks.storage import read_text, replace_text
 
 POINTER = "_current"
 PIN = "_pinned"
-SLOTS = ("_slot-0", "_slot-1", "_slot-2")
+SLOTS = ("_slot-0", "_slot-1", "_slot-2", "_slot-3")
 
 
 def _read_lines(path: str, name: str) -> list[str]:
@@ -49,10 +49,9 @@ def _pointer(path: str) -> list[str]:
     return _read_lines(path, POINTER)
 
 
-def pinned_slot(path: str) -> str | None:
-    """Slot a serving table was last published over, or None."""
-    lines = _read_lines(path, PIN)
-    return lines[0].strip() if lines and lines[0].strip() in SLOTS else None
+def pinned_slots(path: str) -> set[str]:
+    """Slots that a serving table may read."""
+    return set(_read_lines(path, PIN)) & set(SLOTS)
 
 
 def current_slot(path: str) -> str | None:
@@ -86,11 +85,10 @@ def _commit(path: str, slot: str, note: str | None) -> None:
     _replace_file(path, POINTER, [slot] if note is None else [slot, note])
 
 
-def pin_slot(path: str, slot: str) -> None:
-    """Mark ``slot`` as read by a serving table; writes avoid it until another
-    slot is pinned."""
-    if slot in SLOTS:
-        _replace_file(path, PIN, [slot])
+def pin_slots(path: str, slots: set[str]) -> None:
+    """Mark ``slots``, at most two, as read by a serving table; writes avoid
+    them until others are pinned."""
+    _replace_file(path, PIN, sorted(slots))
 
 
 def write_table(
@@ -112,7 +110,7 @@ def write_table(
     if format == "delta":
         writer.option("overwriteSchema", "true").save(path)
         return path
-    busy = {current_slot(path), pinned_slot(path)}
+    busy = {current_slot(path), *pinned_slots(path)}
     target = next(slot for slot in SLOTS if slot not in busy)
     location = os.path.join(path, target)
     writer.save(location)

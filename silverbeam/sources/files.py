@@ -3,21 +3,32 @@ files selected by a path pattern."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import shutil
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timezone
 
+import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from silverbeam.sinks.storage import hadoop_path
+from silverbeam.workspace import scratch_folder, to_local_path
 
 FORMATS = ("csv", "json")
 
 # Reader defaults per format: a header row and inferred types for CSV (no
 # multi-line records, no escape or encoding change unless the caller asks);
 # one object per line for JSON, with malformed lines kept as corrupt records.
+CORRUPT = "_corrupt_record"
 DEFAULT_OPTIONS = {
     "csv": {"header": "true", "inferSchema": "true", "sep": ","},
-    "json": {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+    "json": {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
 }
+# Options under which a JSON record is not simply a line of UTF-8 text.
+WHOLE_FILE_JSON = {"multiline", "encoding", "charset", "linesep", "mode", "columnnameofcorruptrecord"}
 
 
 def check_format(format: str) -> str:
@@ -37,9 +48,13 @@ def read_raw(
     """Read raw CSV or JSON-lines files as one table.
 
     Types are inferred unless ``schema`` is given; ``options`` override the
-    defaults (e.g. ``multiLine``, ``escape``, ``encoding`` for CSV).
+    defaults (e.g. ``multiLine``, ``escape``, ``encoding`` for CSV). Files
+    whose names start with ``_`` are read like any other when they are named.
     """
     check_format(format)
+    paths = with_visible_names(spark, [paths] if isinstance(paths, str) else list(paths))
+    if format == "json" and not WHOLE_FILE_JSON & {name.lower() for name in options or {}}:
+        return read_json_lines(spark, paths, schema, options or {})
     opts = dict(DEFAULT_OPTIONS[format])
     if schema is not None:
         opts.pop("inferSchema", None)
@@ -47,20 +62,100 @@ def read_raw(
     reader = spark.read.format(format).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(list(paths) if not isinstance(paths, str) else paths)
+    return reader.load(paths)
+
 
+def distinct_names(schema: StructType) -> StructType:
+    """``schema`` with a number added to names that equal an earlier one but for case."""
+    taken: set[str] = set()
+    fields = []
+    for field in schema:
+        name, n = field.name, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{field.name}_{n}"
+        taken.add(name.lower())
+        fields.append(StructField(name, field.dataType))
+    return StructType(fields)
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """(path, modified, bytes) of the files of ``folder``; contents are not read.
 
-    Spark's file listing leaves out names starting with ``.`` or ``_``.
+def read_json_lines(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None, options: dict[str, str]
+) -> DataFrame:
+    """One row per non-empty line; lines that are no valid object are kept in ``_corrupt_record``.
+
+    Spark's own reader turns a line that holds an array into several rows, so
+    only lines that open an object are parsed.
     """
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(folder).select(
-        "path", F.col("modificationTime").alias("modified"), F.col("length").alias("bytes")
-    )
+    lines = spark.read.text(list(paths)).where(F.col("value").rlike(r"\S"))
+    is_object = F.col("value").rlike(r"^\s*\{")
+    options = DEFAULT_OPTIONS["json"] | options
+    if schema is None:
+        objects = getattr(lines.where(is_object)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        reader = spark.read.options(**options)
+        schema = reader._df(reader._jreader.json(objects)).schema
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    schema = StructType([StructField(CORRUPT, StringType()), *(f for f in schema if f.name != CORRUPT)])
+    parsed = F.from_json(F.when(is_object, F.col("value")), schema, options).cast(distinct_names(schema))
+    rows = lines.select("value", parsed.alias("record")).select("value", "record.*")
+    return rows.withColumn(CORRUPT, F.when(is_object, F.col(CORRUPT)).otherwise(F.col("value"))).drop("value")
+
+
+def with_visible_names(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """``paths``, with files that Spark would overlook replaced by copies it reads.
+
+    Spark's readers pass over files whose names start with ``_`` even when
+    asked for them by name. Such files are copied by tasks, in small pieces,
+    to a scratch folder.
+    """
+    hidden = [p for p in paths if os.path.basename(p).startswith("_") and "=" not in os.path.basename(p)]
+    hidden = [p for p in hidden for path, store in [hadoop_path(spark, p)] if store.getFileStatus(path).isFile()]
+    if not hidden:
+        return list(paths)
+    folder = scratch_folder(spark, "visible")
+    copies = {p: f"{folder}/{n}{os.path.basename(p)}" for n, p in enumerate(hidden)}
+
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for source, target in zip(batch["source"], batch["target"]):
+                from_store, from_path = FileSystem.from_uri(to_local_path(source))
+                to_store, to_path = FileSystem.from_uri(to_local_path(target))
+                with from_store.open_input_stream(from_path, compression=None) as src:
+                    with to_store.open_output_stream(to_path, compression=None) as dst:
+                        shutil.copyfileobj(src, dst, 1 << 20)
+            yield batch[["target"]]
+
+    pairs = spark.createDataFrame(list(copies.items()), "source string, target string")
+    pairs.repartition(len(hidden)).mapInPandas(copy, "target string").count()
+    return [copies.get(p, p) for p in paths]
+
+
+def list_files(spark: SparkSession, folder: str, recursive: bool = False, part_folders: bool = False) -> DataFrame:
+    """(path, modified, bytes) of all files of ``folder``; contents are not read.
+
+    With ``part_folders`` a folder in it that directly holds data files is
+    listed too, as one entry with their total size: many writers store a table
+    as a folder of part files. Names starting with ``_`` or ``.`` are no data
+    files there, and such folders are left out.
+    """
+    path, store = hadoop_path(spark, folder)
+    found = []
+    folders = [path]
+    while folders:
+        for status in store.listStatus(folders.pop()):
+            entry = status.getPath()
+            size = status.getLen()
+            if status.isDirectory():
+                if recursive:
+                    folders.append(entry)
+                if not part_folders or entry.getName()[0] in "._":
+                    continue
+                parts = [part for part in store.listStatus(entry) if part.isFile()]
+                size = sum(part.getLen() for part in parts if part.getPath().getName()[0] not in "._")
+            modified = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+            found.append((entry.toString(), modified, size))
+    return spark.createDataFrame(found, "path string, modified timestamp, bytes long")
 
 
 def base_name(path: Column) -> Column:

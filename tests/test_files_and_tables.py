@@ -91,6 +91,24 @@ def test_json_nested_and_corrupt(spark, tmp_dir):
     assert sum(1 for r in rows if r._corrupt_record is not None) == 1
 
 
+def test_json_keeps_one_row_per_line(spark, tmp_dir):
+    p = os.path.join(tmp_dir, "odd.json")
+    # Made-up lines: an array, a number, and fields that differ only in case.
+    _write(p, '[{"a": 1}, {"a": 2}]\n7\n{"photo": 1, "Photo": "x"}\n  \n')
+    rows = {r._corrupt_record: r for r in read_raw(spark, p, "json").collect()}
+    assert set(rows) == {'[{"a": 1}, {"a": 2}]', "7", None}
+    assert sorted(str(v) for v in rows[None] if v is not None) == ["1", "x"]
+    write_table(read_raw(spark, p, "json"), os.path.join(tmp_dir, "t"))
+
+
+def test_json_of_broken_lines_only(spark, tmp_dir):
+    p = os.path.join(tmp_dir, "broken.json")
+    _write(p, "nothing here\n{also broken\n")
+    df = read_raw(spark, p, "json")
+    assert df.columns == ["_corrupt_record"]
+    assert sorted(r[0] for r in df.collect()) == ["nothing here", "{also broken"]
+
+
 def test_unknown_format_is_rejected_before_reading(spark, tmp_dir):
     with pytest.raises(ValueError):
         read_raw(spark, os.path.join(tmp_dir, "nothing-here"), "xml")
@@ -190,6 +208,17 @@ def test_ingest_loads_counts_and_replaces(spark, tmp_dir):
         ingest_directory(spark, folder, bronze, format="parquet")
 
 
+def test_ingest_loads_underscored_files_and_folders_of_parts(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "raw")
+    _write(os.path.join(folder, "_codes.csv"), "id\n1\n2\n")
+    spark.range(10).repartition(3).write.option("header", "true").csv(os.path.join(folder, "numbers.csv"))
+    os.makedirs(os.path.join(folder, "nothing"))
+    bronze = os.path.join(tmp_dir, "bronze")
+    report = {r.table_name: r.row_count for r in ingest_directory(spark, folder, bronze, table_format="orc").collect()}
+    assert report == {"_codes": 2, "numbers": 10}
+    assert sorted(r.id for r in read_table(spark, os.path.join(bronze, "numbers"), "orc").collect()) == list(range(10))
+
+
 def test_ingest_json_format_is_honoured(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "raw")
     _write(os.path.join(folder, "events.json"), '{"id": 1, "g": {"x": 1}}\n{"id": 2, "g": {"x": 2}}\nnot json\n')
@@ -242,6 +271,39 @@ def test_publish_rejects_absent_field_and_shows_current_contents(spark, tmp_dir)
     assert [tuple(r) for r in spark.table("pub_test.t").collect()] == [("B", 5)]
 
 
+def test_publishing_stopped_at_any_step_keeps_served_rows(spark, tmp_dir, monkeypatch):
+    from silverbeam.sinks import catalog
+
+    class Stop(Exception):
+        pass
+
+    pin = catalog.pin_slots
+    cols = {"id": ("id", "BIGINT")}
+    for stop_at, served in ((1, [0]), (2, [10])):
+        name, path = f"stopped_{stop_at}", os.path.join(tmp_dir, f"t{stop_at}")
+        write_table(spark.range(1), path)
+        publish_table(spark, "pub_test", name, path, cols)
+        write_table(spark.range(10, 11), path)
+        calls = []
+
+        def stop(*args):
+            calls.append(args)
+            if stop_at == 2 and len(calls) == 2:
+                raise Stop()
+            pin(*args)
+            if stop_at == 1:
+                raise Stop()
+
+        monkeypatch.setattr(catalog, "pin_slots", stop)
+        with pytest.raises(Stop):
+            publish_table(spark, "pub_test", name, path, cols)
+        monkeypatch.setattr(catalog, "pin_slots", pin)
+        for n in (20, 30, 40):
+            write_table(spark.range(n, n + 1), path)
+            assert [r.id for r in spark.table(f"pub_test.{name}").collect()] == served
+        assert [r.id for r in publish_table(spark, "pub_test", name, path, cols).collect()] == [40]
+
+
 def _raw_members(spark, folder, rows):
     df = spark.createDataFrame(rows, "member_id bigint, country string, state string, city string, joined timestamp_ntz")
     staging = os.path.join(folder, "_tmp")
@@ -324,8 +386,8 @@ def test_refresh_stopped_before_publish_never_overwrites_served_data(spark, tmp_
 
 def test_refresh_unpacks_archives_before_loading(spark, tmp_dir):
     raw = os.path.join(tmp_dir, "raw")
-    # Made-up export delivered only inside an archive.
-    _write(os.path.join(raw, "export.zip"), _zip({"members.csv": (
+    # Made-up export delivered only inside an archive, in a folder.
+    _write(os.path.join(raw, "export.zip"), _zip({"export/members.csv": (
         b"member_id,country,state,city,joined\n1,us,NY,Albany,2015-01-01 00:00:00\n"
         b"2,us,IL,Chicago,2016-01-01 00:00:00\n"
     )}))
@@ -333,7 +395,8 @@ def test_refresh_unpacks_archives_before_loading(spark, tmp_dir):
     done = {r.table_name: (r.row_count, r.count_total) for r in full_refresh(*args).collect()}
     assert done["members_usuarios_ciudad_aux3"] == (2, 2)
     report = read_table(spark, os.path.join(tmp_dir, "b", "_archives")).collect()
-    assert [(r.entry, r.ok) for r in report] == [("members.csv", True)]
+    assert [(r.entry, r.ok) for r in report] == [("export/members.csv", True)]
+    assert os.listdir(raw) == ["export.zip"]
 
 
 def test_declared_schema_per_table_skips_inference(spark, tmp_dir):

@@ -206,3 +206,12 @@ def test_minhash_finds_similar_pairs_on_made_up_groups(spark):
             if (a, b) in got:
                 assert j >= 0.5 and abs(got[(a, b)] - j) < 1e-9
     assert (1, 2) in got and (1, 5) not in got and all(6 not in pair for pair in got)
+
+
+def test_overlap_pairs_counts_left_out_elements(spark):
+    from silverbeam.operators.similarity import overlap_pairs
+
+    sets = {1: "abcd", 2: "abce", 3: "abx", 4: "bcdefg", 5: "", 6: "efg"}
+    df = spark.createDataFrame([(s, e) for s, es in sets.items() for e in es * 2], "s int, e string")
+    found = {(r.a, r.b): (r.shared, round(r.jaccard, 3)) for r in overlap_pairs(df, "s", "e", 3).collect()}
+    assert found == {(1, 2): (3, 0.6), (1, 4): (3, 0.429), (2, 4): (3, 0.429), (4, 6): (3, 0.5)}

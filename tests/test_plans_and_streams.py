@@ -218,3 +218,22 @@ def test_no_report_plans_a_cross_product_or_row_python(spark, data_root):
         plan = plan_of(job(spark, sf))
         for word in FORBIDDEN_IN_PLANS:
             assert word not in plan, f"{name} plans {word}"
+
+
+def test_landing_stream_matches_headers_and_counts_files_without_records(spark, tmp_dir):
+    from silverbeam.streaming.landing import landing_summary, start_landing_streams
+
+    source = os.path.join(tmp_dir, "in")
+    os.makedirs(source)
+    files = {"t.1.csv": "id,city\n1,A\n", "t.2.csv": "city,id\nB,2\n", "t.3.csv": "id,city\n", "t.4.csv": ""}
+    for name, text in files.items():
+        with open(os.path.join(source, name), "w") as fh:
+            fh.write(text)
+    schema = spark.createDataFrame([], "id int, city string").schema
+    bronze = os.path.join(tmp_dir, "bronze")
+    for _ in range(2):
+        for query in start_landing_streams(spark, source, bronze, os.path.join(tmp_dir, "ckpt"), {"t": schema}):
+            query.awaitTermination()
+    assert [tuple(r) for r in landing_summary(spark, bronze, ["t"]).collect()] == [("t", 3, 2)]
+    rows = spark.read.parquet(os.path.join(bronze, "t")).select("id", "city").collect()
+    assert sorted(map(tuple, rows)) == [(1, "A"), (2, "B")]
