@@ -20,8 +20,8 @@ def clean_place(c: Column | str) -> Column:
     """Unicode NFC, trimmed, inner white space collapsed, lower case; '' is NULL.
 
     Makes ``' Chicago '``, ``'CHICAGO'`` and a decomposed-accent spelling of a
-    name the same value. Only non-ASCII values go through the Python
-    normaliser; ASCII text is already in NFC.
+    name the same value. The normaliser runs in Python for every row, so
+    clean distinct values and join them back where a table is large.
     """
     col = F.col(c) if isinstance(c, str) else c
     composed = F.when(col.rlike(r"^[\x00-\x7F]*$"), col).otherwise(nfc(col))

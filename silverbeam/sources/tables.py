@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from silverbeam.sinks.storage import hadoop_path
 from silverbeam.sinks.tables import current_location
 
 
@@ -20,6 +21,5 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a dataset folder holding ``<name>.parquet`` per table,
     or a table folder written by ``write_table`` under that name."""
     candidate = os.path.join(tables_dir, f"{name}.parquet")
-    if not os.path.exists(candidate) and os.path.exists(os.path.join(tables_dir, name)):
-        candidate = os.path.join(tables_dir, name)
-    return read_table(spark, candidate)
+    path, store = hadoop_path(spark, candidate)
+    return read_table(spark, candidate if store.exists(path) else os.path.join(tables_dir, name))
