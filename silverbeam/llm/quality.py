@@ -7,10 +7,10 @@ Adding Gumbel noise to the logarithms of the weights and keeping the ``k``
 largest sums draws ``k`` documents without replacement in proportion to them.
 
 A document counts each of its n-grams once, so a name repeated through one long
-text says no more than one that is mentioned. N-grams on which the two models
-do not clearly differ count as equally likely under both: most words are rare,
-and the many small accidents of their counts would drown the few words that
-tell good documents from bad ones.
+text says no more than one that is mentioned. The less clearly the two models
+differ on an n-gram, the less it counts: most words are rare, and the many small
+accidents of their counts would drown the few words that tell good documents
+from bad ones.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverbeam.llm.mixing import uniform
@@ -49,19 +49,24 @@ def ngram_buckets(offsets: np.ndarray, data: np.ndarray, buckets: int) -> tuple[
 
 
 def ngram_counts(docs: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, raw, target): how many rows of ``docs`` (text, good), and how many good ones, have an n-gram."""
+    """(bucket, raw, target): how many rows of ``docs`` (text, good), and how many good ones, have an n-gram.
+
+    Bucket -1 counts the rows themselves.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(buckets, np.int32), np.zeros(buckets, np.int32)
+        raw, target = np.zeros(buckets + 1, np.int32), np.zeros(buckets + 1, np.int32)
         for batch in batches:
             good = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            raw[-1] += len(good)
+            target[-1] += good.sum()
             for first, offsets, data in text_slices(batch.column(0)):
                 rows, found = ngram_buckets(offsets, data, buckets)
                 np.add.at(raw, found, 1)
                 np.add.at(target, found[good[first + rows]], 1)
         some = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(some, pa.int32()), pa.array(raw[some]), pa.array(target[some])], ["bucket", "raw", "target"]
+            [pa.array(np.where(some < buckets, some, -1), pa.int32()), pa.array(raw[some]), pa.array(target[some])], ["bucket", "raw", "target"]
         )
 
     counted = docs.select("text", "good").mapInArrow(count, "bucket int, raw int, target int")
@@ -69,20 +74,24 @@ def ngram_counts(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame, prior: float, least_ratio: float, least_deviation: float) -> DataFrame:
-    """(bucket, log_ratio): target over raw probability of the n-grams on which the models clearly differ.
+    """(bucket, log_ratio): target over raw probability of every n-gram, shrunk towards zero where it is unsure or small.
 
     ``prior`` is added to the target's count and to the count expected from
-    the raw model. The two must differ by a factor of ``least_ratio`` and by
-    ``least_deviation`` standard deviations.
+    the raw model. Half of the logarithm remains where the two differ by a
+    factor of ``least_ratio`` (above one), and half where they differ by
+    ``least_deviation`` standard deviations; nearly all remains well above.
     """
     counts = counts.checkpoint()
-    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
-    expected = F.col("raw") * F.lit((target or 0) / (raw or 1))
+    rows = counts.where("bucket = -1").first()
+    expected = F.col("raw") * F.lit(rows.target / rows.raw if rows else 0.0)
     ratio = F.log((F.col("target") + prior) / (expected + prior))
-    clear = (F.abs(ratio) >= float(np.log(least_ratio))) & (
-        F.abs(F.col("target") - expected) >= least_deviation * F.sqrt(expected + 1)
-    )
-    return counts.where(clear).select("bucket", ratio.alias("log_ratio"))
+
+    def share(size: Column, half: float, power: int) -> Column:
+        return F.pow(size, F.lit(power)) / (F.pow(size, F.lit(power)) + float(half) ** power)
+
+    deviation = F.abs(F.col("target") - expected) / F.sqrt(expected + 1)
+    shrunk = ratio * share(F.abs(ratio), np.log(least_ratio), 2) * share(deviation, least_deviation, 8)
+    return counts.where("bucket >= 0").select("bucket", shrunk.cast("float").alias("log_ratio"))
 
 
 def importance_sample(
@@ -92,9 +101,9 @@ def importance_sample(
     id_column: str = "doc_id",
     text_column: str = "text",
     buckets: int = 1 << 21,
-    prior: float = 3.0,
-    least_ratio: float = 9.0,
-    least_deviation: float = 5.0,
+    prior: float = 0.5,
+    least_ratio: float = 1.65,
+    least_deviation: float = 2.0,
     target_rows: int = 200_000,
     seed: int = 23,
 ) -> DataFrame:
@@ -102,8 +111,9 @@ def importance_sample(
 
     ``good_ids`` has the ids of target documents in column ``id_column``; a
     hashed sample of at most ``target_rows`` of them is used. The raw model
-    covers all documents. ``k`` is how many to keep; by default as many as
-    are no less likely under the target than under the raw model. ``row_hash``
+    covers all documents. ``k`` is how many to keep; by default the sum of all
+    weights, each at most one, so that a document just below one is not lost
+    for a trifle. ``row_hash``
     identifies a row by id and text; rows equal in both share their fate, as
     do ties at the threshold. A null or empty text has a weight of one, its
     logarithm zero. Without target documents every weight is one. An empty
@@ -120,9 +130,9 @@ def importance_sample(
     marked = source.join(F.broadcast(good), F.col("id") == F.col("good_id"), "left").select(
         "text", F.col("good_id").isNotNull().alias("good")
     )
-    clear = log_ratios(ngram_counts(marked, buckets), prior, least_ratio, least_deviation).toArrow()
+    found = log_ratios(ngram_counts(marked, buckets), prior, least_ratio, least_deviation).toArrow()
     table = np.zeros(buckets, np.float32)
-    table[clear["bucket"].to_numpy()] = clear["log_ratio"].to_numpy()
+    table[found["bucket"].to_numpy()] = found["log_ratio"].to_numpy()
     ratios = spark.sparkContext.broadcast(table)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +150,8 @@ def importance_sample(
     weighed = source.select("text", "id", "row_hash").mapInArrow(
         weigh, f"id {kind}, row_hash long, log_weight double"
     ).withColumn("key", F.round((F.col("log_weight") + noise) / KEY_UNIT).cast("long")).checkpoint()
-    total, likely = weighed.agg(F.count(F.lit(1)), F.count_if(F.col("log_weight") >= 0)).first()
-    k = likely if k is None else min(k, total)
+    total, likely = weighed.agg(F.count(F.lit(1)), F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()
+    k = round(likely or 0) if k is None else min(k, total)
     kept = F.lit(k > 0)
     if 0 < k < total:
         least = find_splitters(weighed.select("key", F.lit(1).alias("size")), [total - k])[0][0]

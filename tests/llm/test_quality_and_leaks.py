@@ -74,6 +74,17 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert kept[1] > 0.85 and kept[0] < kept[1] - 0.3
 
 
+def test_toxic_documents_go_from_a_small_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("held", F.col("doc_id") % 5 == 0)
+    sample = quality.importance_sample(
+        spark.read.parquet(f"{folder}/documents.parquet"), quality.good_labels(labels.where("NOT held"))
+    )
+    tested = labels.where("toxic = 1 OR quality = 1 AND held").join(sample, "doc_id")
+    kept = dict(tested.groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] > 0.75 and kept[1] < 0.4
+
+
 def test_quality_sizes_and_odd_rows(spark):
     rows = [(i, "good words here" if i % 2 else "bad junk !!", "c") for i in range(400)]
     rows += [(None, None, None), (7, "", None), (7, "good words here", "d"), (None, "bad junk !!", "kept")]
