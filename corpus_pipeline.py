@@ -39,8 +39,14 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with the shard and slot they go to; a hashed key keeps the mix shuffled."""
-    return shard_by_bytes(docs, key=F.xxhash64("doc_id", "text"))
+    """Documents with the shard and slot they go to, in shuffled order.
+
+    The key is hashed from a row's place in the stored ``docs``, which differs
+    between copies of a document, so they spread over all shards. The random
+    part of file names is left out: the same mix gives the same order.
+    """
+    file = F.regexp_replace("_metadata.file_name", "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    return shard_by_bytes(docs, key=F.xxhash64(file, "_metadata.row_index"))
 
 
 STAGES = [

@@ -51,6 +51,17 @@ def test_tiny_tables(spark, rows):
     assert len(found) == len(rows)
 
 
+def test_copies_of_a_document_spread_over_the_shards(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(i % 20, f"text {i % 20:02d}", "s", None) for i in range(1000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "mix"))
+    found = corpus_pipeline.shard(spark, spark.read.parquet(str(tmp_path / "mix")), "").collect()
+    ids = [r.doc_id for r in sorted(found, key=lambda r: (r.shard, r.slot))]
+    assert len(ids) == 1000 and sum(a == b for a, b in zip(ids, ids[1:])) < 150
+    assert len({r.shard for r in found if r.doc_id == 7}) == 8
+
+
 @pytest.mark.parametrize("mean", [0.0, 0.3, 1.0, 7.5, 450.0])
 def test_poisson_quantile_inverts_the_distribution(spark, mean):
     points = [i / 97 for i in range(97)]
