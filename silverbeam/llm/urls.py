@@ -42,16 +42,22 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85,
     """(host, rank): PageRank over ``edges`` (src, dst, share) that restarts at ``seeds`` (host, rank).
 
     ``share`` is the part of a host's rank that a link passes on. Rank that
-    reaches a host without links ends there. What a round adds shrinks by
-    ``damping`` each time; the rounds end when it falls below ``tolerance``.
+    reaches a host without links ends there. The rounds end when none adds more
+    than the part ``tolerance`` to the rank of any host. A host reached for the
+    first time gains all of its rank, so every host within reach gets some,
+    however little its seeds have.
     """
     start = seeds.select("host", (F.col("rank") * (1 - damping)).alias("rank")).checkpoint()
     total = fresh = start
-    while (fresh.agg(F.sum("rank")).first()[0] or 0.0) > tolerance:
+    change = 1.0
+    while change > tolerance:
         fresh = fresh.join(edges, F.col("host") == F.col("src")).groupBy(F.col("dst").alias("host")).agg(
             F.sum(F.col("rank") * F.col("share") * damping).alias("rank")
         ).checkpoint()
-        total = total.unionByName(fresh).groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
+        both = total.select("host", "rank", F.lit(0.0).alias("added")).unionByName(fresh.withColumn("added", F.col("rank")))
+        summed = both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added")).checkpoint()
+        change = summed.agg(F.max(F.try_divide("added", "rank"))).first()[0] or 0.0
+        total = summed.select("host", "rank")
     return total
 
 

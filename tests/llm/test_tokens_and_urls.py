@@ -57,3 +57,11 @@ def test_trust_and_distrust_spread_over_links(spark):
     verdicts = {r.host: r.verdict for r in urls.judge_pages(pages, ["org/"], ["com/"]).collect()}
     assert {h for h, v in verdicts.items() if v == "block"} == {"bad.com", "farm.net", "feeder.net", "mixed.net"}
     assert urls.judge_pages(pages.limit(0), ["org/"], ["com/"]).collect() == []
+
+
+def test_rank_reaches_distant_hosts_of_a_small_seed(spark):
+    edges = spark.createDataFrame([("small", "a", 1.0), ("a", "b", 1.0), ("b", "c", 1.0)], "src string, dst string, share double")
+    seeds = spark.createDataFrame([("large", 0.9999), ("small", 0.0001)], "host string, rank double")
+    found = {r.host: r.rank for r in urls.personalised_rank(edges, seeds).collect()}
+    start = 0.0001 * 0.15
+    assert found == pytest.approx({"large": 0.9999 * 0.15} | {h: start * 0.85**i for i, h in enumerate(["small", "a", "b", "c"])})
