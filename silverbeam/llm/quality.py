@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from silverbeam.llm.mixing import uniform
 from silverbeam.llm.sharding import find_splitters
-from silverbeam.llm.words import mix, span_hashes, text_slices, word_bounds
+from silverbeam.llm.words import BASE, mix, span_hashes, text_slices, word_bounds
 from silverbeam.workspace import checkpoint_root
 
 #: Keys are compared as whole numbers of this fraction.
@@ -35,16 +35,22 @@ MANY_ECHOES = 4
 def ngram_buckets(offsets: np.ndarray, data: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, bucket) of every distinct n-gram of each text.
 
-    The n-grams are the words, and one that stands for all pairs of a word
-    and itself, told apart by whether a text has 1, 2, 4 or 8 of them.
+    The n-grams are the words, the pairs of neighbouring words, and one that
+    stands for all pairs of a word and itself, told apart by whether a text has
+    1, 2, 4 or 8 of them. Pairs have the upper half of the buckets to
+    themselves: there are so many that they would blur the counts of words.
     """
     rows, starts, ends = word_bounds(offsets, data)
     hashes = span_hashes(data, starts, ends)
-    echoes = np.bincount(rows[1:][(rows[1:] == rows[:-1]) & (hashes[1:] == hashes[:-1])], minlength=len(offsets) - 1)
+    after = np.flatnonzero(rows[1:] == rows[:-1]) + 1
+    first, second = hashes[after - 1], hashes[after]
+    echoes = np.bincount(rows[after[first == second]], minlength=len(offsets) - 1)
     some = np.flatnonzero(echoes)
-    pairs = mix(np.minimum(np.frexp(echoes[some].astype(float))[1], MANY_ECHOES).astype(np.uint64))
-    places = np.concatenate([rows, some]).astype(np.uint64) * np.uint64(buckets)
-    found = np.unique(places + np.concatenate([hashes, pairs]) % np.uint64(buckets)).astype(np.int64)
+    many = mix(np.minimum(np.frexp(echoes[some].astype(float))[1], MANY_ECHOES).astype(np.uint64))
+    half = np.uint64(buckets // 2)
+    places = np.concatenate([rows, some, rows[after]]).astype(np.uint64) * np.uint64(buckets)
+    places += np.concatenate([hashes % half, many % half, half + mix(first * np.uint64(BASE) + second) % half])
+    found = np.unique(places).astype(np.int64)
     return found // buckets, found % buckets
 
 

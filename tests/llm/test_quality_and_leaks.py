@@ -85,6 +85,15 @@ def test_toxic_documents_go_from_a_small_table(spark, data_root):
     assert kept[0] > 0.75 and kept[1] < 0.4
 
 
+def test_phrases_of_ordinary_words_count(spark):
+    # Made-up texts: both kinds have the same words, only their order differs.
+    rows = [(i, "red fish blue bird" if i % 2 else "red bird blue fish") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in range(1, 400, 2)], "doc_id long")
+    weights = {r.doc_id % 2: r.log_weight for r in quality.importance_sample(docs, good).collect()}
+    assert weights[1] > 0.5 and weights[0] < -2
+
+
 def test_quality_sizes_and_odd_rows(spark):
     rows = [(i, "good words here" if i % 2 else "bad junk !!", "c") for i in range(400)]
     rows += [(None, None, None), (7, "", None), (7, "good words here", "d"), (None, "bad junk !!", "kept")]
