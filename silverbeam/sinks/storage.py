@@ -16,9 +16,10 @@ import os
 import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-from silverbeam.workspace import to_local_path
+from silverbeam.workspace import hadoop_path, to_local_path
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*://")
 
@@ -27,10 +28,13 @@ def is_local(path: str) -> bool:
     return path.startswith("file:") or not _SCHEME.match(path)
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """``path`` and its file system as objects of Hadoop's file system API."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system of ``uri`` and the path in it, for tasks, which cannot reach Hadoop's API.
+
+    Local paths, ``hdfs://``, ``s3a://``, ``gs://`` and ``abfss://`` work.
+    """
+    uri = re.sub("^s3[an]://", "s3://", to_local_path(uri))
+    return FileSystem.from_uri(uri)
 
 
 def _hadoop(path: str):

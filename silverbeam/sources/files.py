@@ -9,13 +9,12 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from silverbeam.sinks.storage import hadoop_path
-from silverbeam.workspace import scratch_folder, to_local_path
+from silverbeam.sinks.storage import open_store
+from silverbeam.workspace import hadoop_path, scratch_folder
 
 FORMATS = ("csv", "json")
 
@@ -58,13 +57,29 @@ def read_raw(
     opts = dict(DEFAULT_OPTIONS[format])
     if schema is not None:
         opts.pop("inferSchema", None)
-    opts.update(options or {})
+    opts.update(layout_options(spark, paths) | (options or {}))
     reader = spark.read.format(format).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(paths)
 
 
+def layout_options(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Reader options under which Spark reads all files below ``paths``.
+
+    Spark takes subfolders named ``column=value`` as partitions and their names
+    as columns. It passes over other subfolders without a word unless it is told
+    to look into them.
+    """
+    for name in paths:
+        path, store = hadoop_path(spark, name)
+        if not any(c in name for c in "*?[{") and store.getFileStatus(path).isDirectory():
+            folders = [entry.getPath().getName() for entry in store.listStatus(path) if entry.isDirectory()]
+            if any("=" not in folder and folder[0] not in "._" for folder in folders):
+                return {"recursiveFileLookup": "true"}
+    return {}
+
+
 def distinct_names(schema: StructType) -> StructType:
     """``schema`` with a number added to names that equal an earlier one but for case."""
     taken: set[str] = set()
@@ -87,18 +102,19 @@ def read_json_lines(
     Spark's own reader turns a line that holds an array into several rows, so
     only lines that open an object are parsed.
     """
-    lines = spark.read.text(list(paths)).where(F.col("value").rlike(r"\S"))
+    lines = spark.read.options(**layout_options(spark, paths)).text(list(paths)).where(F.col("value").rlike(r"\S"))
+    partitions = [c for c in lines.columns if c != "value"]
     is_object = F.col("value").rlike(r"^\s*\{")
     options = DEFAULT_OPTIONS["json"] | options
     if schema is None:
-        objects = getattr(lines.where(is_object)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        objects = getattr(lines.where(is_object).select("value")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
         reader = spark.read.options(**options)
         schema = reader._df(reader._jreader.json(objects)).schema
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     schema = StructType([StructField(CORRUPT, StringType()), *(f for f in schema if f.name != CORRUPT)])
     parsed = F.from_json(F.when(is_object, F.col("value")), schema, options).cast(distinct_names(schema))
-    rows = lines.select("value", parsed.alias("record")).select("value", "record.*")
+    rows = lines.select("value", parsed.alias("record"), *partitions).select("value", "record.*", *partitions)
     return rows.withColumn(CORRUPT, F.when(is_object, F.col(CORRUPT)).otherwise(F.col("value"))).drop("value")
 
 
@@ -119,8 +135,8 @@ def with_visible_names(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for source, target in zip(batch["source"], batch["target"]):
-                from_store, from_path = FileSystem.from_uri(to_local_path(source))
-                to_store, to_path = FileSystem.from_uri(to_local_path(target))
+                from_store, from_path = open_store(source)
+                to_store, to_path = open_store(target)
                 with from_store.open_input_stream(from_path, compression=None) as src:
                     with to_store.open_output_stream(to_path, compression=None) as dst:
                         shutil.copyfileobj(src, dst, 1 << 20)
@@ -134,10 +150,11 @@ def with_visible_names(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 def list_files(spark: SparkSession, folder: str, recursive: bool = False, part_folders: bool = False) -> DataFrame:
     """(path, modified, bytes) of all files of ``folder``; contents are not read.
 
-    With ``part_folders`` a folder in it that directly holds data files is
-    listed too, as one entry with their total size: many writers store a table
-    as a folder of part files. Names starting with ``_`` or ``.`` are no data
-    files there, and such folders are left out.
+    With ``part_folders`` each folder in it is listed too, as one entry with the
+    total size of the data files at any depth: many writers store a table as a
+    folder of part files, often in further folders for its partitions. Names
+    starting with ``_`` or ``.`` are no data files there, and such folders are
+    left out.
     """
     path, store = hadoop_path(spark, folder)
     found = []
@@ -151,13 +168,22 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False, part_f
                     folders.append(entry)
                 if not part_folders or entry.getName()[0] in "._":
                     continue
-                parts = [part for part in store.listStatus(entry) if part.isFile()]
-                size = sum(part.getLen() for part in parts if part.getPath().getName()[0] not in "._")
+                size = data_size(store, entry)
             modified = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
             found.append((entry.toString(), modified, size))
     return spark.createDataFrame(found, "path string, modified timestamp, bytes long")
 
 
+def data_size(store, folder) -> int:
+    """Total size of the files at any depth of ``folder`` whose names and folders do not start with ``_`` or ``.``."""
+    size = 0
+    for entry in store.listStatus(folder):
+        name = entry.getPath().getName()
+        if name[0] not in "._" or (name[0] == "_" and "=" in name):
+            size += data_size(store, entry.getPath()) if entry.isDirectory() else entry.getLen()
+    return size
+
+
 def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
@@ -209,13 +235,14 @@ def read_matching(
     The regular expression must match the whole path. Folders whose names
     start with ``_`` or ``.`` are skipped by Spark's listing. The filter is on
     the ``_metadata.file_path`` column, which Spark uses to prune files
-    before reading them. Without ``schema`` the columns are those of a file
-    that matches, whatever else lies below ``root``.
+    before reading them. Without ``schema`` the columns are those of all files
+    that match, whatever else lies below ``root``; a column that some of them
+    lack is NULL there.
     """
     matches = F.col("_metadata.file_path").rlike(f"^(?:{pattern})$")
     if schema is None:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        found = listing.where(matches).select(F.min("path")).first()[0]
-        schema = spark.read.format(format).load(found or root).schema
+        found = [row.path for row in listing.where(matches).select("path").collect()]
+        schema = spark.read.format(format).option("mergeSchema", "true").load(found or root).schema
     df = spark.read.format(format).option("recursiveFileLookup", "true").schema(schema).load(root)
     return df.where(matches).select(*df.columns)
