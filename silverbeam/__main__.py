@@ -22,6 +22,7 @@ def report_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     from silverbeam.plans import (
         basics,
         cohort_reports,
+        dataset_checks,
         event_reports,
         landing,
         member_reports,
@@ -33,7 +34,7 @@ def report_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
     catalog = {}
     for module in (cohort_reports, event_reports, member_reports, topic_reports, network_reports,
-                   sketch_reports, landing, models, basics):
+                   sketch_reports, dataset_checks, landing, models, basics):
         for attr in dir(module):
             if attr.endswith("_job"):
                 catalog[attr[: -len("_job")]] = getattr(module, attr)

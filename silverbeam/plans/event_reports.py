@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from silverbeam.functions.fields import extract_fields
 from silverbeam.functions.timefmt import format_local_time, utc_to_zone
-from silverbeam.operators.versions import current_versions, event_preference
+from silverbeam.operators.versions import current_versions, event_preference, history_preference, version_history
 from silverbeam.sources.tables import read_named
 
 CURRENT_COLUMNS = ["group_id", "event_time", "status", "yes_rsvp_count", "updated"]
@@ -28,6 +28,12 @@ def events_latest_version_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return current_events(events, CURRENT_COLUMNS, count_versions="versions")
 
 
+def event_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every event, with the time from which and until which it was valid."""
+    events = read_named(spark, tables_dir, "group_events")
+    return version_history(events, "event_id", "updated", history_preference(), ["event_time", "status", "yes_rsvp_count"])
+
+
 def event_rsvp_stats_by_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group: events held, cancelled, and RSVP figures of events not cancelled."""
     events = read_named(spark, tables_dir, "group_events")
@@ -216,3 +222,13 @@ SELECT event_id,
   {_json_number_sql("props", "$.absent_field", "INTEGER", True)} AS missing
 FROM events
 """
+
+EVENT_HISTORY_SQL = """
+WITH versions AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id, updated
+         ORDER BY yes_rsvp_count DESC NULLS LAST, status, event_time DESC) AS place
+  FROM group_events)
+SELECT event_id, updated AS valid_from, lead(updated) OVER later AS valid_to,
+       lead(updated) OVER later IS NULL AS is_current, event_time, status, yes_rsvp_count
+FROM versions WHERE place = 1 WINDOW later AS (PARTITION BY event_id ORDER BY updated)
+"""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverbeam.operators.changes import table_changes
 from silverbeam.sinks.tables import write_table
 from silverbeam.sources.tables import read_named, read_table
 from silverbeam.workspace import scratch_folder
@@ -28,6 +29,16 @@ def member_activity_summary_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def latest_joins(members: DataFrame) -> DataFrame:
+    """(member_id, group_id, joined): each membership of an export with its latest known join."""
+    return members.where("member_id IS NOT NULL").groupBy("member_id", "group_id").agg(F.max("joined").alias("joined"))
+
+
+def membership_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Memberships added, removed or joined at another time between two deliveries of the export."""
+    return table_changes(latest_joins(old), latest_joins(new), ["member_id", "group_id"])
+
+
 def group_membership_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and join span of every group seen in the export, with its name."""
     members = read_named(spark, tables_dir, "members")
