@@ -53,7 +53,7 @@ def held_out(*cols: str, seed: int = HOLDOUT_SEED) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(5)) == 0
 
 
-def _save(model, model_dir: str, metrics: dict) -> str:
+def save_model(model, model_dir: str, metrics: dict) -> str:
     path = f"{model_dir.rstrip('/')}/model"
     model.write().overwrite().save(path)
     replace_text(f"{model_dir.rstrip('/')}/metrics.json", json.dumps(metrics, indent=2, sort_keys=True))
@@ -100,7 +100,7 @@ def group_category_classifier(groups: DataFrame, categories: DataFrame, model_di
         scored = model.transform(test)
         accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     metrics = {"held_out_accuracy": accuracy, "labels": len(model.stages[0].labels)}
-    path = _save(model, model_dir, metrics)
+    path = save_model(model, model_dir, metrics)
     labels = model.stages[0].labels
     to_category = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     predicted = to_category.transform(model.transform(unlabelled.withColumn("category", F.lit(labels[0]))))
@@ -205,7 +205,7 @@ def group_recommendation(members: DataFrame, model_dir: str, k: int = 10, segmen
         precision = RankingEvaluator(metricName="precisionAtK", k=k).evaluate(scored)
     model = als.fit(rated)
     metrics = {"held_out_precision_at_k": precision, "k": k, "items": groups.count()}
-    path = _save(model, model_dir, metrics)
+    path = save_model(model, model_dir, metrics)
     return ModelRun(_recommend(model, pairs, people, groups, k, segments), metrics, path)
 
 
@@ -275,7 +275,7 @@ def event_turnout_regression(events: DataFrame, groups: DataFrame, venues: DataF
     model = pipeline.fit(train)
     mae = RegressionEvaluator(metricName="mae").evaluate(model.transform(test)) if test.limit(1).count() else None
     metrics = {"held_out_mae": mae}
-    path = _save(model, model_dir, metrics)
+    path = save_model(model, model_dir, metrics)
     upcoming = feats.where(F.col("status") == "upcoming")
     pred = F.col("prediction")
     safe = F.when(F.isnan(pred) | pred.isNull(), F.lit(0.0)).otherwise(F.greatest(pred, F.lit(0.0)))
@@ -352,7 +352,7 @@ def member_churn_classifier(members: DataFrame, model_dir: str) -> ModelRun:
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     metrics = {"held_out_auc": auc}
-    path = _save(model, model_dir, metrics)
+    path = save_model(model, model_dir, metrics)
     scored = model.transform(feats).select(
         "member_id", vector_to_array("probability")[1].alias("churn_probability")
     )
@@ -392,7 +392,7 @@ def member_geo_clusters(members: DataFrame, model_dir: str, k: int = 12) -> Mode
     model = pipeline.fit(pts)
     assigned = model.transform(pts)
     metrics = {"training_cost": model.stages[-1].summary.trainingCost, "k": k}
-    path = _save(model, model_dir, metrics)
+    path = save_model(model, model_dir, metrics)
     hubs = assigned.groupBy(F.col("prediction").alias("hub_id")).agg(
         F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.avg("z").alias("cz"),
         F.count(F.lit(1)).alias("rows"), F.countDistinct("member_id").alias("members"),
