@@ -32,30 +32,45 @@ SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8
 COUNTS = np.array([1] + [n for n, _ in SELECTORS])
 BLOCK = 4096
 #: Bytes of text in a stored run of documents, and pieces of text whose ids a worker remembers.
-RUN_BYTES, REMEMBERED = 1 << 21, 1_000_000
+RUN_BYTES, REMEMBERED = 1 << 23, 1_500_000
 RUNS = "part int, first long, doc_ids array<bigint>, lengths array<int>, words binary, blocks binary, escapes binary"
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, first word of every block, escaped ids) of unsigned 64-bit ids."""
     n = len(ids)
-    at = np.arange(n)
-    room = np.minimum(BLOCK - at % BLOCK, n - at)
-    chosen = np.zeros(n, dtype=np.uint8)
+    rows = -(-n // BLOCK)
+    # How many selectors are too narrow for each id; past the end of a block no selector will do.
+    width = np.full(rows * BLOCK, len(SELECTORS) + 1, np.uint8)
+    width[:n] = 0
+    top = int(ids.max(initial=0)).bit_length()
+    for bits in (bits for _, bits in SELECTORS if bits < top):
+        width[:n] += ids >= np.uint64(1 << bits)
+    widest = {1: np.pad(width.reshape(rows, BLOCK), ((0, 0), (0, SELECTORS[0][0])), constant_values=len(SELECTORS) + 1)}
+    chosen = np.zeros((rows, BLOCK), np.uint8)
     for selector in range(len(SELECTORS), 0, -1):  # the densest that fits wins
-        count, bits = SELECTORS[selector - 1]
-        wide = np.where(ids >> np.uint64(bits) != 0, at, n)
-        fits = (np.minimum.accumulate(wide[::-1])[::-1] - at >= count) & (room >= count)
+        count, reach = SELECTORS[selector - 1][0], max(widest)
+        while 2 * reach <= count:
+            widest[2 * reach] = np.maximum(widest[reach][:, :-reach], widest[reach][:, reach:])
+            reach *= 2
+        span = widest[reach]
+        fits = np.maximum(span[:, :BLOCK], span[:, count - reach:][:, :BLOCK]) < selector
         if not fits.any():
             break
         chosen[fits] = selector
-    # Follow the words from the first id on; each pass doubles how many are known.
-    after = np.append(at + COUNTS[chosen], n)
-    starts = np.zeros(1, dtype=np.int64)
-    while starts[-1] < n:
-        starts = np.concatenate([starts, after[starts]])
-        after = after[after]
-    starts = starts[: np.searchsorted(starts, n)]
+    # Follow the words of all blocks side by side.
+    chosen = chosen.ravel()
+    after = COUNTS[chosen]
+    begins = np.zeros(rows * BLOCK, bool)
+    at = np.arange(0, n, BLOCK)
+    ends = np.minimum(at + BLOCK, n)
+    while len(at):
+        begins[at] = True
+        at = at + after[at]
+        left = at < ends
+        if not left.all():
+            at, ends = at[left], ends[left]
+    starts = np.flatnonzero(begins)
     kinds = chosen[starts]
     words = kinds.astype(np.uint64) << np.uint64(60)
     for selector, (count, bits) in enumerate(SELECTORS, 1):
@@ -98,16 +113,26 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # byte-level sign of a space
         self.forget()
 
     def forget(self) -> None:
-        """Remember nothing but the number 0 of all pieces at which no text may be cut."""
+        """Remember nothing but the number 0 of all pieces at which no text may be cut, an empty list of ids."""
         self.known: dict[str, int] = {}
-        self.ids, self.begins, self.counts = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.ids, self.ends, self.size = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int32), 1
+
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Put more lists of ids behind those remembered."""
+        low, last = self.ends[self.size - 1], self.size + len(counts)
+        while low + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while last > len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.ids[low:low + len(ids)] = ids
+        self.ends[self.size:last] = low + np.cumsum(counts)
+        self.size = last
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, how many each has), every text encoded in one go."""
@@ -118,38 +143,40 @@ class Encoder:
         """Remember the ids of ``pieces``, each with a space before it."""
         plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
         self.known.update(dict.fromkeys(pieces, 0))
-        self.known.update(zip(plain, range(len(self.counts), len(self.counts) + len(plain))))
+        self.known.update(zip(plain, range(self.size, self.size + len(plain))))
         for low in range(0, len(plain), 4096):
             some = plain[low:low + 4096]
             ids, _ = self.whole([" " + " ".join(some)])
             counts = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
             if len(counts) != len(some):
                 ids, counts = self.whole([" " + p for p in some])
-            self.begins = np.append(self.begins, len(self.ids) + np.cumsum(counts) - counts)
-            self.counts = np.append(self.counts, counts)
-            self.ids = np.append(self.ids, ids)
+            self.add(ids, counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, how many each has); no text may be null."""
         cut = pc.split_pattern(texts.cast(pa.large_string()), " ")
         pieces = cut.flatten().dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.forget()
         self.learn([p for p in distinct if p not in self.known])
         numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
-        begins, counts = self.begins[numbers], self.counts[numbers]
         # A text's first piece has no space before it; where a text may not be cut, the whole text stands in for it.
         firsts = np.cumsum(sizes := pc.list_value_length(cut).to_numpy()) - sizes
         uncut = np.logical_or.reduceat(numbers == 0, firsts)
-        counts[np.repeat(uncut, sizes)] = 0
+        numbers[np.repeat(uncut, sizes)] = 0
         ids, lengths = self.whole([
             texts[i].as_py() if odd else distinct[code]
             for i, (odd, code) in enumerate(zip(uncut, pieces.indices.to_numpy()[firsts]))
         ])
-        begins[firsts], counts[firsts] = len(self.ids) + np.cumsum(lengths) - lengths, lengths
-        places = np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
-        return np.append(self.ids, ids)[places], np.add.reduceat(counts, firsts)
+        remembered = self.size
+        self.add(ids, lengths)
+        numbers[firsts] = np.arange(remembered, self.size)
+        # List i of the remembered ids lies between ends i - 1 and i.
+        ends = np.append(np.int32(0), self.ends[:self.size])
+        found = pa.ListArray.from_arrays(ends, self.ids[:ends[-1]]).take(pa.array(numbers))
+        self.size = remembered
+        return found.flatten().to_numpy(), np.add.reduceat(np.diff(found.offsets.to_numpy()), firsts)
 
 
 ENCODERS: dict[str, Encoder] = {}

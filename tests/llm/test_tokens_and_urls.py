@@ -31,7 +31,6 @@ def test_token_files_match_the_tokenizer(spark, data_root, tmp_path):
     tokens.write_token_files(docs, str(tmp_path / "ids"), file)
     found = sorted(tokens.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     want = sorted((d is not None, d or 0, (tokenizer.encode(t or "", add_special_tokens=False).ids + [0])) for d, t in rows)
     got = [(r.doc_id is not None, r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist()) for r in found]
     assert [g[:2] for g in got] == [w[:2] for w in want] and sorted(got) == want
