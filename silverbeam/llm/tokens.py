@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8
 COUNTS = np.array([1] + [n for n, _ in SELECTORS])
 BLOCK = 4096
 #: Bytes of text in a stored run of documents, and pieces of text whose ids a worker remembers.
-RUN_BYTES, REMEMBERED = 1 << 23, 1_500_000
+RUN_BYTES, REMEMBERED = 1 << 23, 2_000_000
 RUNS = "part int, first long, doc_ids array<bigint>, lengths array<int>, words binary, blocks binary, escapes binary"
 
 
@@ -75,8 +75,11 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = kinds.astype(np.uint64) << np.uint64(60)
     for selector, (count, bits) in enumerate(SELECTORS, 1):
         own = np.flatnonzero(kinds == selector)
+        first = starts[own]
+        packed = words[own]
         for k in range(count if len(own) else 0):
-            words[own] |= ids[starts[own] + k] << np.uint64(k * bits)
+            packed |= ids[first + k] << np.uint64(k * bits)
+        words[own] = packed
     escapes = np.flatnonzero(kinds == 0)
     words[escapes] = np.arange(len(escapes), dtype=np.uint64)
     return words, np.searchsorted(starts, np.arange(0, n, BLOCK)), ids[starts[escapes]]
@@ -139,18 +142,21 @@ class Encoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def learn(self, pieces: list[str]) -> None:
-        """Remember the ids of ``pieces``, each with a space before it."""
-        plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
-        self.known.update(dict.fromkeys(pieces, 0))
-        self.known.update(zip(plain, range(self.size, self.size + len(plain))))
+    def learn(self, pieces: list[str]) -> np.ndarray:
+        """Remember the ids of new ``pieces``, each with a space before it; return their numbers."""
+        # Pieces that are empty or have white space at an edge keep the number 0.
+        plain = [i for i, piece in enumerate(pieces) if piece and piece == piece.strip()]
+        numbers = np.zeros(len(pieces), np.int64)
+        numbers[plain] = np.arange(self.size, self.size + len(plain))
+        self.known.update(zip(pieces, numbers.tolist()))
         for low in range(0, len(plain), 4096):
-            some = plain[low:low + 4096]
+            some = [pieces[i] for i in plain[low:low + 4096]]
             ids, _ = self.whole([" " + " ".join(some)])
             counts = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
             if len(counts) != len(some):
                 ids, counts = self.whole([" " + p for p in some])
             self.add(ids, counts)
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, how many each has); no text may be null."""
@@ -159,8 +165,10 @@ class Encoder:
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.forget()
-        self.learn([p for p in distinct if p not in self.known])
-        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        numbers = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = self.learn([distinct[i] for i in new.tolist()])
+        numbers = numbers[pieces.indices.to_numpy()]
         # A text's first piece has no space before it; where a text may not be cut, the whole text stands in for it.
         firsts = np.cumsum(sizes := pc.list_value_length(cut).to_numpy()) - sizes
         uncut = np.logical_or.reduceat(numbers == 0, firsts)
