@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverbeam.operators.merge import merge_batch
+from silverbeam.operators.merge import merge_batch, read_merged
 from silverbeam.operators.versions import current_versions, event_preference
 
 MEMBERSHIP_KEY = ["member_id", "group_id"]
@@ -40,20 +40,28 @@ def reduce_memberships(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_membership_batch(spark: SparkSession, path: str, members_batch: DataFrame) -> str:
+def merge_membership_batch(spark: SparkSession, path: str, members_batch: DataFrame) -> None:
     """Upsert one delivery of membership export rows into the table at ``path``."""
-    return merge_batch(
-        spark, path, membership_rows(members_batch), reduce_memberships, MEMBERSHIP_COLUMNS, MEMBERSHIP_KEY
-    )
+    merge_batch(spark, path, membership_rows(members_batch), reduce_memberships, MEMBERSHIP_COLUMNS)
+
+
+def merged_memberships(spark: SparkSession, path: str) -> DataFrame:
+    """All memberships merged into the table at ``path``, one row each."""
+    return read_merged(spark, path, reduce_memberships)
 
 
 def reduce_events(rows: DataFrame) -> DataFrame:
     return current_versions(rows, "event_id", event_preference(), columns=EVENT_COLUMNS[1:])
 
 
-def merge_event_batch(spark: SparkSession, path: str, events_batch: DataFrame) -> str:
+def merge_event_batch(spark: SparkSession, path: str, events_batch: DataFrame) -> None:
     """Upsert one delivery of event versions into the table at ``path``."""
-    return merge_batch(spark, path, events_batch, reduce_events, EVENT_COLUMNS, ["event_id"])
+    merge_batch(spark, path, events_batch, reduce_events, EVENT_COLUMNS)
+
+
+def merged_events(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of every event merged into the table at ``path``."""
+    return read_merged(spark, path, reduce_events)
 
 
 # --------------------------------------------------------------------------

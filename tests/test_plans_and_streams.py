@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from silverbeam.operators.cohorts import new_entities
 from silverbeam.plans import cohort_reports as cr
-from silverbeam.plans.incremental import merge_event_batch, merge_membership_batch, reduce_memberships, membership_rows
+from silverbeam.plans.incremental import (
+    merge_event_batch,
+    merge_membership_batch,
+    merged_events,
+    merged_memberships,
+    membership_rows,
+    reduce_memberships,
+)
 from silverbeam.sources.tables import read_named, read_table
 from silverbeam.streaming.cohorts import start_new_members_stream
 from silverbeam.streaming.daily import daily_joins, start_daily_joins_stream
@@ -72,7 +79,7 @@ def test_membership_merge_ignores_order_and_redelivery(spark, tmp_dir):
     path = os.path.join(tmp_dir, "m")
     for i in (2, 0, 1, 0, 2):
         merge_membership_batch(spark, path, batches[i])
-    got = sorted(map(tuple, read_table(spark, path).collect()))
+    got = sorted(map(tuple, merged_memberships(spark, path).collect()))
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     want = sorted(map(tuple, reduce_memberships(membership_rows(everything)).collect()))
     assert got == want
@@ -87,7 +94,33 @@ def test_event_merge_ignores_stale_versions(spark, tmp_dir):
     merge_event_batch(spark, path, new)
     merge_event_batch(spark, path, old)
     merge_event_batch(spark, path, new)
-    assert [(r.status, r.yes_rsvp_count) for r in read_table(spark, path).collect()] == [("past", 9)]
+    assert [(r.status, r.yes_rsvp_count) for r in merged_events(spark, path).collect()] == [("past", 9)]
+
+
+def test_merges_write_as_much_as_their_batches(spark, tmp_dir):
+    def batch(low, high, year):
+        rows = spark.range(low, high).selectExpr("id AS member_id", "id % 7 AS group_id", f"TIMESTAMP_NTZ'{year}-01-01' AS joined")
+        return rows.withColumn("visited", F.col("joined"))
+
+    def size():
+        return sum(os.path.getsize(os.path.join(f, n)) for f, _, names in os.walk(tmp_dir) for n in names)
+
+    path = os.path.join(tmp_dir, "m")
+    merge_membership_batch(spark, path, batch(0, 200_000, 2015))
+    whole = size()
+    for year in (2016, 2014, 2016):
+        merge_membership_batch(spark, path, batch(10, 20, year))
+    assert size() < whole * 1.2
+    # A merge that stops after writing, before it is recorded, changes nothing, and its rerun counts once.
+    spark.range(3).write.parquet(f"{path}/_slot-0-batches/3")
+    merge_membership_batch(spark, path, batch(15, 30, 2013))
+    years = merged_memberships(spark, path).selectExpr("year(first_joined) AS a", "year(last_joined) AS b").groupBy("a", "b").count()
+    assert {tuple(r) for r in years.collect()} == {(2014, 2016, 5), (2013, 2016, 5), (2013, 2015, 10), (2015, 2015, 199_980)}
+    # Batches that outgrow the table are merged into a new base.
+    merge_membership_batch(spark, path, batch(0, 400_000, 2017))
+    assert os.path.exists(f"{path}/_slot-1") and merged_memberships(spark, path).count() == 400_000
+    merge_membership_batch(spark, path, batch(5, 6, 2001))
+    assert merged_memberships(spark, path).where("year(first_joined) = 2001").count() == 1
 
 
 # ---------------------------------------------------------------- streams
@@ -154,7 +187,7 @@ def test_daily_join_and_event_streams_match_batch_results(spark, tmp_dir):
     ev_out = os.path.join(tmp_dir, "ev_out")
     q = start_events_latest_stream(ev_stream, ev_out, os.path.join(tmp_dir, "ck2"))
     q.awaitTermination()
-    assert [(r.status, r.yes_rsvp_count) for r in read_table(spark, ev_out).collect()] == [("past", 9)]
+    assert [(r.status, r.yes_rsvp_count) for r in merged_events(spark, ev_out).collect()] == [("past", 9)]
 
 
 def test_landing_streams_load_each_file_once_across_restarts(spark, tmp_dir):
