@@ -25,6 +25,7 @@ def report_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         dataset_checks,
         event_reports,
         forecasts,
+        group_reports,
         landing,
         member_reports,
         models,
@@ -35,7 +36,8 @@ def report_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
     catalog = {}
     for module in (cohort_reports, event_reports, member_reports, topic_reports, network_reports,
-                   sketch_reports, dataset_checks, forecasts, landing, models, basics):
+                   sketch_reports, dataset_checks, forecasts, group_reports, landing, models,
+                   basics):
         for attr in dir(module):
             if attr.endswith("_job"):
                 catalog[attr[: -len("_job")]] = getattr(module, attr)
