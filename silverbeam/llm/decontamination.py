@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverbeam.llm.rows import free_prefix
 from silverbeam.workspace import checkpoint_root
 
 
@@ -125,9 +126,10 @@ def find_contained_items(
 def without_contained_items(docs: DataFrame, items: DataFrame, broadcast_rows: int = 200_000, **options) -> DataFrame:
     """The rows of ``docs`` in which no item was found, all columns kept; options as in ``find_contained_items``."""
     found = find_contained_items(docs, items, broadcast_rows=broadcast_rows, **options)
-    leaked = found.select(F.col("row_hash").alias("_leaked")).distinct().checkpoint()
+    name = free_prefix(docs) + "leaked"
+    leaked = found.select(F.col("row_hash").alias(name)).distinct().checkpoint()
     row = F.xxhash64(F.col(options.get("id_column", "doc_id")), F.col(options.get("text_column", "text")))
-    return docs.join(small(leaked, broadcast_rows), row == F.col("_leaked"), "left_anti")
+    return docs.join(small(leaked, broadcast_rows), row == F.col(name), "left_anti")
 
 
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverbeam.llm.rows import free_prefix
 from silverbeam.llm.sharding import text_bytes
 from silverbeam.workspace import checkpoint_root
 
@@ -87,28 +88,29 @@ def mix_sources(
     """
     checkpoint_root(docs.sparkSession)
     kept = [c for c in docs.columns if c.lower() != "replica"]
+    own = free_prefix(docs)
     rates = source_rates(docs, source_column, text_column, weights, tempering, epochs).select(
-        F.col("source").alias("_source"), F.col("rate").alias("_rate")
+        F.col("source").alias(own + "source"), F.col("rate").alias(own + "rate")
     )
     if rates.count() <= broadcast_rows:
         rates = F.broadcast(rates)
     document = [F.lit(seed), F.col(id_column), F.col(text_column)]
-    draws = F.ceil(F.greatest(F.col("_rate") / LARGEST_MEAN, F.lit(1.0))).cast("int")
+    draws = F.ceil(F.greatest(F.col(own + "rate") / LARGEST_MEAN, F.lit(1.0))).cast("int")
     copies = F.aggregate(
-        F.sequence(F.lit(1), F.col("_draws")), F.lit(0),
-        lambda n, i: n + poisson_quantile(F.col("_rate") / F.col("_draws"), uniform(i, F.col("_document"))),
+        F.sequence(F.lit(1), F.col(own + "draws")), F.lit(0),
+        lambda n, i: n + poisson_quantile(F.col(own + "rate") / F.col(own + "draws"), uniform(i, F.col(own + "document"))),
     )
     drawn = (
         docs.select(*kept)
-        .join(rates, F.col(source_column).eqNullSafe(F.col("_source")))
-        .withColumns({"_draws": draws, "_document": F.xxhash64(*document)})
-        .withColumn("_copies", copies)
-        .where(F.col("_copies") > 0)
-        .select(*kept, "_document", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("replica"))
-        .withColumn("_order", F.xxhash64(F.col("_document"), F.col("replica"), F.spark_partition_id()))
+        .join(rates, F.col(source_column).eqNullSafe(F.col(own + "source")))
+        .withColumns({own + "draws": draws, own + "document": F.xxhash64(*document)})
+        .withColumn(own + "copies", copies)
+        .where(F.col(own + "copies") > 0)
+        .select(*kept, own + "document", F.explode(F.sequence(F.lit(1), F.col(own + "copies"))).alias("replica"))
+        .withColumn(own + "order", F.xxhash64(F.col(own + "document"), F.col("replica"), F.spark_partition_id()))
     )
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return drawn.repartition(parts, "_order").sortWithinPartitions("_order").select(*kept, "replica")
+    return drawn.repartition(parts, own + "order").sortWithinPartitions(own + "order").select(*kept, "replica")
 
 
 def mixed_documents(spark, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverbeam.llm.mixing import uniform
+from silverbeam.llm.rows import free_prefix
 from silverbeam.llm.sharding import find_splitters
 from silverbeam.llm.words import BASE, mix, span_hashes, text_slices, word_bounds
 from silverbeam.workspace import checkpoint_root
@@ -173,9 +174,10 @@ def good_labels(labels: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, good_ids: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the sample keeps, with all their columns; options as in ``importance_sample``."""
     sample = importance_sample(docs, good_ids, **options)
-    kept = sample.where("kept").select(F.col("row_hash").alias("_kept")).distinct()
+    name = free_prefix(docs) + "kept"
+    kept = sample.where("kept").select(F.col("row_hash").alias(name)).distinct()
     row = F.xxhash64(F.col(options.get("id_column", "doc_id")), F.col(options.get("text_column", "text")))
-    return docs.join(kept, row == F.col("_kept"), "left_semi")
+    return docs.join(kept, row == F.col(name), "left_semi")
 
 
 def quality_sample(spark, tables_dir: str) -> DataFrame:

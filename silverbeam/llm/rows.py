@@ -13,6 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def free_prefix(docs: DataFrame) -> str:
+    """Underscores with which no column of ``docs`` begins, for columns added on the way."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in docs.columns):
+        prefix += "_"
+    return prefix
+
+
 def map_texts(docs: DataFrame, id_column: str, text_column: str, read: Callable[[str], tuple], columns: str) -> DataFrame:
     """(id column, *columns): ``read`` turns each whole text into a tuple of ``columns``; null counts as empty."""
     names = [c.split()[0] for c in columns.split(", ")]

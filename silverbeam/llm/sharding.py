@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from silverbeam.llm.rows import free_prefix
 from silverbeam.workspace import checkpoint_root
 
 #: Splitters are (key, share): of the rows with just that key, this share stays below.
@@ -106,28 +107,28 @@ def shard_by_bytes(
     """
     checkpoint_root(docs.sparkSession)
     kept = [f.name for f in docs.schema if f.name.lower() not in ("size", "shard", "slot")]
+    place_name, piece = (free_prefix(docs) + name for name in ("place", "piece"))
     hashed = [f.name for f in docs.schema if f.name in kept and "map<" not in f.dataType.simpleString()]
     place = F.struct(
         F.coalesce((F.col(key) if isinstance(key, str) else key).cast("long"), F.lit(-(1 << 63))).alias("key"),
         (F.shiftrightunsigned(F.xxhash64(*hashed), 11) / F.lit(float(1 << 53))).alias("share"),
     )
-    rows = docs.select(*kept, text_bytes(F.col(text_column)).alias("size"), place.alias("_place"))
-    sizes = rows.select("_place", "_place.key", "size").checkpoint()
+    rows = docs.select(*kept, text_bytes(F.col(text_column)).alias("size"), place.alias(place_name))
+    sizes = rows.select(F.col(place_name).alias("place"), F.col(place_name)["key"].alias("key"), "size").checkpoint()
     each = (sizes.agg(F.sum("size")).first()[0] or 0) / (shards * slices)
     splitters = find_splitters(sizes, [i * each for i in range(1, shards * slices)], tolerance * each) if each else []
     bounds = F.arrays_zip(
         long_array([k for k, _ in splitters]),
         F.split(F.lit(",".join(repr(s) for _, s in splitters)), ",").cast("array<double>"),
     ).cast("array<struct<key:bigint,share:double>>")
-    piece = position(bounds, F.col("_place"), len(splitters))
-    counts = dict(sizes.groupBy(piece.alias("piece")).count().collect())
+    counts = dict(sizes.groupBy(position(bounds, F.col("place"), len(splitters)).alias("piece")).count().collect())
     before = [0, *accumulate(counts.get(i, 0) for i in range(shards * slices))]
     offsets = long_array([before[i] - before[i - i % slices] for i in range(shards * slices)])
-    within = F.row_number().over(Window.partitionBy("_piece").orderBy("_place")) - 1
-    return rows.withColumn("_piece", piece).select(
+    within = F.row_number().over(Window.partitionBy(piece).orderBy(place_name)) - 1
+    return rows.withColumn(piece, position(bounds, F.col(place_name), len(splitters))).select(
         *kept, "size",
-        F.floor(F.col("_piece") / slices).cast("int").alias("shard"),
-        (F.get(offsets, F.col("_piece")) + within).alias("slot"),
+        F.floor(F.col(piece) / slices).cast("int").alias("shard"),
+        (F.get(offsets, F.col(piece)) + within).alias("slot"),
     )
 
 

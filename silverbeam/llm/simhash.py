@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverbeam.llm.rows import free_prefix
 from silverbeam.operators.graph import component_labels
 from silverbeam.workspace import checkpoint_root
 
@@ -244,9 +245,10 @@ def without_near_duplicates(
     """
     rows = _grouped_rows(docs, id_column, text_column, shingle, max_bits)
     order = F.struct(F.col("id").isNull(), F.col("id"), F.col("row"))
-    first = rows.groupBy("component").agg(F.min(order)["row"].alias("_first")).select("_first")
-    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_column), F.col(text_column)))
-    return keyed.join(first, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row, kept = (free_prefix(docs) + name for name in ("row", "first"))
+    first = rows.groupBy("component").agg(F.min(order)["row"].alias(kept)).select(kept)
+    keyed = docs.withColumn(row, F.xxhash64(F.col(id_column), F.col(text_column)))
+    return keyed.join(first, F.col(row) == F.col(kept), "left_semi").dropDuplicates([row]).drop(row)
 
 
 def simhash_near_duplicates(spark, tables_dir: str) -> DataFrame:

@@ -120,7 +120,13 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
 
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        assert stage(spark, docs, folder).columns == docs.columns
+    clashing = ["_row", "_kept", "_leaked", "_rate", "_piece", "__first", "_metadata"]
+    wide = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in clashing}).repartition(3)
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, wide, folder)
+        added = [] if name != "sharding" else ["size", "shard", "slot"]
+        assert found.columns == wide.columns + added
+        whole = found.where(" AND ".join(f"{c} = concat('{c}', doc_id)" for c in clashing))
+        assert 0 < found.count() == whole.count()
     shards = corpus_pipeline.run(spark, folder)
     assert set(docs.columns) < set(shards.columns) and 0 < shards.count() < 3 * docs.count()
