@@ -7,6 +7,7 @@ fails can be repeated without those before it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from silverbeam.llm.mixing import mix_sources
 from silverbeam.llm.quality import good_labels, keep_good_documents
 from silverbeam.llm.sharding import shard_by_bytes
 from silverbeam.llm.simhash import without_near_duplicates
-from silverbeam.workspace import scratch_folder
+from silverbeam.workspace import checkpoint_root, scratch_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +44,14 @@ def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
     The key is hashed from a row's place in the stored ``docs``, which differs
     between copies of a document, so they spread over all shards. The random
-    part of file names is left out: the same mix gives the same order.
+    part of file names is left out: the same mix gives the same order. Rows that
+    come from no file are stored first and numbered.
     """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        checkpoint_root(spark)
+        return shard_by_bytes(docs.checkpoint(), key=F.xxhash64(F.monotonically_increasing_id()))
     file = F.regexp_replace("_metadata.file_name", "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
     return shard_by_bytes(docs, key=F.xxhash64(file, "_metadata.row_index"))
 
