@@ -24,7 +24,7 @@ def free_prefix(docs: DataFrame) -> str:
 def map_texts(docs: DataFrame, id_column: str, text_column: str, read: Callable[[str], tuple], columns: str) -> DataFrame:
     """(id column, *columns): ``read`` turns each whole text into a tuple of ``columns``; null counts as empty."""
     names = [c.split()[0] for c in columns.split(", ")]
-    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "array<string>": pa.list_(pa.string())}
     types = [kinds[c.split()[1]] for c in columns.split(", ")]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,14 +40,44 @@ def test_guess_cost_prefers_structure():
     assert secrets.guess_cost("") == 0 and secrets.guess_cost("é1" * 20000) > 100
 
 
+def spans_in(spark, texts):
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
+    found = {r.doc_id: r for r in secrets.find_secrets(docs.repartition(3)).collect()}
+    places = [[span.split(":") for span in found[i].spans.split(",") if span] for i in range(len(texts))]
+    return found, [[(kind, texts[i][int(a):int(b)]) for kind, a, b in own] for i, own in enumerate(places)]
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     key = "AKIA" + "Q" * 16
     text = f"é password: hunter2x, token='abc' {key} AKIA12 {'0a' * 12} pwd = x7Kq9v!Tz2LmW passcode: 12345678"
-    found = [(kind, text[a:b]) for kind, a, b in secrets.secret_spans(text)]
-    assert found == [("assign", "password: hunter2x"), ("access", key), ("hex", "0a" * 12), ("guess", "x7Kq9v!Tz2LmW")]
-    docs = spark.createDataFrame([(1, text, 0), (None, None, 0), (1, "", 0)], "doc_id long, text string, spans int")
-    rows = sorted(secrets.find_secrets(docs).collect(), key=lambda r: -r.n_hex)
+    rows, found = spans_in(spark, [text, None, ""])
+    assert found[0] == [("assign", "password: hunter2x"), ("access", key), ("hex", "0a" * 12), ("guess", "x7Kq9v!Tz2LmW")]
     base = ",".join(rows[0].spans.split(",")[:3])
     assert rows[0].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
-    assert rows[1].spans == "" and rows[1].base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert (rows[0].n_assign, rows[0].n_access, rows[0].n_hex, rows[0].n_guess) == (1, 1, 1, 1)
+    assert rows[1].spans == rows[2].spans == "" and rows[1].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_words_of_the_corpus_are_no_secrets(spark):
+    # Made-up prose in three languages, and made-up credentials.
+    prose = ["Their consistency is what counts", "see the documentation", "la confidencialidad importa", "die Zuverlässigkeit zählt"]
+    asked = [
+        "the secret is consistency", "credentials: documentation", "secret is confidencialidad", "Das secret is Zuverlässigkeit",
+        "the passphrase is kqzvtwxmplrd", "the passphrase is kqzvtwxmplrd again", "pwd: Consistency7#kQ9!vZ2x",
+    ]
+    _, found = spans_in(spark, prose + asked)
+    assert found[:8] == [[]] * 8
+    assert found[8:] == [[("guess", "kqzvtwxmplrd")]] * 2 + [[("guess", "Consistency7#kQ9!vZ2x")]]
+
+
+def test_many_and_long_values_take_linear_time():
+    import time
+
+    seconds = []
+    for n in (4_000, 16_000):
+        start = time.process_time()
+        counts = secrets.read_text("password=abcdef12\n" * n + "passphrase is " + "é1x" * n)
+        seconds.append(time.process_time() - start)
+        assert counts[0] == n and counts[3][-1].startswith("guess")
+    assert seconds[1] < 12 * seconds[0]
