@@ -78,7 +78,8 @@ def judge_pages(
     A page that a rule covers gets the rule's verdict. Any other is blocked
     if distrust makes up more than ``threshold`` of the trust and distrust of
     its host, and allowed otherwise; so hosts that neither reaches are
-    allowed, as are URLs without a host. Null and repeated ids are kept; a
+    allowed, as are URLs without a host. Every page that a rule covers is a seed
+    of the same weight, however many of its kind there are. Null and repeated ids are kept; a
     null page has no links. Other columns are not read.
     """
     checkpoint_root(pages.sparkSession)
@@ -95,8 +96,7 @@ def judge_pages(
 
     def rank(verdict: str, src: str, dst: str, name: str) -> DataFrame:
         seeds = ruled.where((F.col("verdict") == verdict) & (F.col("host") != "")).groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-        total = seeds.agg(F.sum("n")).first()[0] or 1
-        seeds = seeds.select("host", (F.col("n") / F.lit(total)).alias("rank"))
+        seeds = seeds.select("host", F.col("n").cast("double").alias("rank"))
         found = seeds if links.isEmpty() else personalised_rank(shares(links, src, dst), seeds)
         return found.withColumnRenamed("rank", name)
 

@@ -58,6 +58,14 @@ def test_trust_and_distrust_spread_over_links(spark):
     assert urls.judge_pages(pages.limit(0), ["org/"], ["com/"]).collect() == []
 
 
+def test_a_host_is_judged_by_its_own_pages_without_links(spark):
+    mixed = [f"x://mixed.org/{path}/{i}" for path, n in (("ok", 3), ("bad", 2), ("other", 1)) for i in range(n)]
+    for others in ([], [f"x://fine.org/ok/{i}" for i in range(500)]):
+        pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(mixed + others)], "page_id long, url string, html string")
+        found = urls.judge_pages(pages, ["mixed.org/ok/", "fine.org/"], ["mixed.org/bad/"])
+        assert found.where("path = '/other/0'").first().verdict == "allow"
+
+
 def test_rank_reaches_distant_hosts_of_a_small_seed(spark):
     edges = spark.createDataFrame([("small", "a", 1.0), ("a", "b", 1.0), ("b", "c", 1.0)], "src string, dst string, share double")
     seeds = spark.createDataFrame([("large", 0.9999), ("small", 0.0001)], "host string, rank double")
