@@ -15,6 +15,7 @@ executor leaves no half-written ones and any storage that Spark knows will do.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import accumulate, chain, repeat
 
@@ -33,6 +34,8 @@ COUNTS = np.array([1] + [n for n, _ in SELECTORS])
 BLOCK = 4096
 #: Bytes of text in a stored run of documents, and pieces of text whose ids a worker remembers.
 RUN_BYTES, REMEMBERED = 1 << 23, 2_000_000
+#: Latin letters at the start of a piece, if another ASCII character follows them.
+LETTERS = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?=[\x00-@\[-`{-\x7f])|")
 RUNS = "part int, first long, doc_ids array<bigint>, lengths array<int>, words binary, blocks binary, escapes binary"
 
 
@@ -124,6 +127,7 @@ class Encoder:
     def forget(self) -> None:
         """Remember nothing but the number 0 of all pieces at which no text may be cut, an empty list of ids."""
         self.known: dict[str, int] = {}
+        self.tails: dict[str, int] = {"": 0}
         self.ids, self.ends, self.size = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int32), 1
 
     def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
@@ -143,21 +147,46 @@ class Encoder:
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
     def learn(self, pieces: list[str]) -> np.ndarray:
-        """Remember the ids of new ``pieces``, each with a space before it; return their numbers."""
+        """Remember the ids of new ``pieces``, each with a space before it; return their numbers.
+
+        Letters at the start of a piece and what stands behind them are encoded
+        apart, as any such tokenizer splits there: many pieces share either.
+        """
         # Pieces that are empty or have white space at an edge keep the number 0.
         plain = [i for i, piece in enumerate(pieces) if piece and piece == piece.strip()]
-        numbers = np.zeros(len(pieces), np.int64)
-        numbers[plain] = np.arange(self.size, self.size + len(plain))
-        self.known.update(zip(pieces, numbers.tolist()))
-        for low in range(0, len(plain), 4096):
-            some = [pieces[i] for i in plain[low:low + 4096]]
+        cuts = [LETTERS.match(pieces[i]).end() or len(pieces[i]) for i in plain]
+        heads = [pieces[i][:cut] for i, cut in zip(plain, cuts)]
+        tails = [pieces[i][cut:] for i, cut in zip(plain, cuts)]
+        new = [head for head in dict.fromkeys(heads) if head not in self.known]
+        self.known.update(zip(new, range(self.size, self.size + len(new))))
+        for low in range(0, len(new), 4096):
+            some = new[low:low + 4096]
             ids, _ = self.whole([" " + " ".join(some)])
             counts = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
             if len(counts) != len(some):
                 ids, counts = self.whole([" " + p for p in some])
             self.add(ids, counts)
+        new = [tail for tail in dict.fromkeys(tails) if tail not in self.tails]
+        self.tails.update(zip(new, range(self.size, self.size + len(new))))
+        self.add(*self.whole(new))
+        numbers = np.zeros(len(pieces), np.int64)
+        first = np.fromiter(map(self.known.__getitem__, heads), np.int64, len(heads))
+        second = np.fromiter(map(self.tails.__getitem__, tails), np.int64, len(tails))
+        joined = np.flatnonzero(second)
+        ids, counts = self.lists(np.column_stack([first[joined], second[joined]]).ravel())
+        first[joined] = np.arange(self.size, self.size + len(joined))
+        self.add(ids, counts[::2] + counts[1::2])
+        numbers[plain] = first
+        self.known.update(zip(pieces, numbers.tolist()))
         return numbers
 
+    def lists(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of the remembered lists with these numbers, how many each has)."""
+        # List i of the remembered ids lies between ends i - 1 and i.
+        ends = np.append(np.int32(0), self.ends[:self.size])
+        found = pa.ListArray.from_arrays(ends, self.ids[:ends[-1]]).take(pa.array(numbers))
+        return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, how many each has); no text may be null."""
         cut = pc.split_pattern(texts.cast(pa.large_string()), " ")
@@ -180,11 +209,9 @@ class Encoder:
         remembered = self.size
         self.add(ids, lengths)
         numbers[firsts] = np.arange(remembered, self.size)
-        # List i of the remembered ids lies between ends i - 1 and i.
-        ends = np.append(np.int32(0), self.ends[:self.size])
-        found = pa.ListArray.from_arrays(ends, self.ids[:ends[-1]]).take(pa.array(numbers))
+        found, counts = self.lists(numbers)
         self.size = remembered
-        return found.flatten().to_numpy(), np.add.reduceat(np.diff(found.offsets.to_numpy()), firsts)
+        return found, np.add.reduceat(counts, firsts)
 
 
 ENCODERS: dict[str, Encoder] = {}
