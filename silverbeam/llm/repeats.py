@@ -14,6 +14,8 @@ No machine could sort all suffixes of a large corpus, and few need sorting:
    whole. A block that is alone with its anchor has no repeat in it.
 3. Only where different blocks share an anchor, at the edges of repeated
    passages, are suffixes sorted and their longest previous factors found.
+4. An anchor may stand at the edge of a passage that very many documents share.
+   Its blocks would not fit one task, so their windows meet by content instead.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ GRAM = 24
 SPAN = 1 << 10
 #: Blocks looked at together before they are sent, and suffixes sorted at once; both bound a task's memory.
 HELD_BLOCKS, SORTED = 1 << 20, 1 << 18
+#: Blocks with one anchor that one task may get.
+CROWD = 1 << 13
 
 
 def anchored_blocks(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -100,24 +104,26 @@ def repeated_windows(texts: np.ndarray, place: np.ndarray) -> np.ndarray:
     return longest_previous_factors(order, common, place) >= length
 
 
-def _find_blocks(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, content, id, row, block, sure) of all blocks of ``docs`` (id, row, text).
+def merged(held: list[tuple]) -> pa.RecordBatch:
+    """(anchor, content, id, row, block, sure) of the blocks held in one task.
 
-    Of equal blocks in one task only the first takes part in the search; the
-    others are sure repeats and get an anchor of their own, which spreads them.
+    Of equal blocks only the first takes part in the search; the others are
+    sure repeats and get an anchor of their own, which spreads them.
     """
+    anchor, content, ids, rows, block = (np.concatenate(c) for c in zip(*held))
+    order = np.lexsort((block, rows, ids, content, anchor))
+    anchor, content, ids, rows, block = (c[order] for c in (anchor, content, ids, rows, block))
+    sure = np.append(False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
+                     & ((ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1]) | (block[1:] != block[:-1])))
+    same = np.append(False, (ids[1:] == ids[:-1]) & (rows[1:] == rows[:-1]) & (block[1:] == block[:-1])
+                     & (anchor[1:] == anchor[:-1]))
+    anchor = np.where(sure, mix((ids ^ block).view(np.uint64)).view(np.int64), anchor)
+    columns = [pa.array(c[~same]) for c in (anchor, content, ids, rows, block, sure)]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "row", "block", "sure"])
+
 
-    def merged(held: list[tuple]) -> pa.RecordBatch:
-        anchor, content, ids, rows, block = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((block, rows, ids, content, anchor))
-        anchor, content, ids, rows, block = (c[order] for c in (anchor, content, ids, rows, block))
-        sure = np.append(False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
-                         & ((ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1]) | (block[1:] != block[:-1])))
-        same = np.append(False, (ids[1:] == ids[:-1]) & (rows[1:] == rows[:-1]) & (block[1:] == block[:-1])
-                         & (anchor[1:] == anchor[:-1]))
-        anchor = np.where(sure, mix((ids ^ block).view(np.uint64)).view(np.int64), anchor)
-        columns = [pa.array(c[~same]) for c in (anchor, content, ids, rows, block, sure)]
-        return pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "row", "block", "sure"])
+def _find_blocks(docs: DataFrame, length: int) -> DataFrame:
+    """(anchor, content, id, row, block, sure) of all blocks of ``docs`` (id, row, text)."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -137,6 +143,40 @@ def _find_blocks(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _crowded_windows(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
+    """(id, row, block): the repeated ones among the single windows of all unsure blocks.
+
+    Windows meet by their own content, not by anchor, so the blocks of one
+    anchor spread over all tasks. Equal windows are reduced within each task first.
+    """
+    listed = unsure.groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "block")).alias("b"))
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in source:
+            for i in range(batch.num_rows):
+                text = np.frombuffer((batch.column(2)[i].as_py() or "").encode("utf-8", "surrogatepass"), np.uint8)
+                anchors, blocks = (batch.column(c)[i].values.to_numpy() for c in (3, 4))
+                counts = blocks % SPAN
+                block = np.repeat(np.arange(len(blocks)), counts)
+                at = (blocks // SPAN)[block] + np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
+                content = span_hashes(text, at, at + length).view(np.int64)
+                named = np.full(len(at), batch.column(0)[i].as_py()), np.full(len(at), batch.column(1)[i].as_py(), np.int32)
+                held.append((anchors[block], content, *named, at * SPAN + 1))
+                size += len(at)
+                if size > HELD_BLOCKS:
+                    yield merged(held)
+                    held, size = [], 0
+        if held:
+            yield merged(held)
+
+    windows = docs.join(listed, ["id", "row"]).select("id", "row", "text", "b.anchor", "b.block", "unnamed").mapInArrow(
+        batches, "anchor long, content long, id long, row int, block long, sure boolean"
+    )
+    copy = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("id", "row", "block"))
+    return windows.withColumn("copy", copy).where("sure OR copy > 1").select("id", "row", "block")
+
+
 def _edge_pieces(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
     """(anchor, id, row, start, piece): the bytes of every unsure block.
 
@@ -214,7 +254,10 @@ def cut_repeats(text: bytes, blocks: np.ndarray, length: int) -> tuple[bytes, in
     return np.frombuffer(text, np.uint8)[~covered].tobytes(), spans
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 100,
+    crowd: int = CROWD,
+) -> DataFrame:
     """(id column, kept, n_bytes, n_spans) for every row of ``docs``.
 
     ``kept`` holds the UTF-8 bytes that no string of ``length`` bytes covers
@@ -223,6 +266,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     earlier text for others. Null texts count as empty. A null id is the
     smallest; rows that share an id are ordered by a hash of their text, and
     rows equal in both count as one document. Other columns are not read.
+    No task gets more than ``crowd`` blocks of one anchor; the result does not depend on it.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.select(
@@ -236,9 +280,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     judged = met.select(
         "anchor", "id", "row", "block", (F.col("sure") | F.coalesce(before == F.col("content"), F.lit(False))).alias("sure"),
         (F.min("content").over(within) != F.max("content").over(within)).alias("mixed"),
+        (F.count("*").over(within) > crowd).alias("crowded"),
     ).where("sure OR mixed").checkpoint()
-    edges = _edge_repeats(_edge_pieces(source, judged.where("NOT sure"), length), length)
-    repeats = judged.where("sure").select("id", "row", "block").unionByName(edges)
+    edges = _edge_repeats(_edge_pieces(source, judged.where("NOT sure AND NOT crowded"), length), length)
+    crowded = _crowded_windows(source, judged.where("NOT sure AND crowded"), length)
+    repeats = judged.where("sure").select("id", "row", "block").unionByName(edges).unionByName(crowded)
     listed = repeats.groupBy("id", "row").agg(F.collect_list("block").alias("blocks"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

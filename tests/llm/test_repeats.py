@@ -35,8 +35,8 @@ def test_longest_previous_factors():
         assert found.tolist() == [max((shared(i, j) for j in range(i)), default=0) for i in range(n)]
 
 
-@pytest.mark.parametrize("held", [1 << 20, 10])
-def test_matches_brute_force(spark, monkeypatch, held):
+@pytest.mark.parametrize("held, crowd", [(1 << 20, repeats.CROWD), (10, repeats.CROWD), (1 << 20, 1), (10, 4)])
+def test_matches_brute_force(spark, monkeypatch, held, crowd):
     monkeypatch.setattr(repeats, "HELD_BLOCKS", held)
     rng = random.Random(8)
     make = lambda n: "".join(rng.choice("abcdefgh é\n") for _ in range(n))
@@ -48,7 +48,7 @@ def test_matches_brute_force(spark, monkeypatch, held):
         rows.append((i * 7 % 150 - 20, rng.choice([text, text, text * 2, parts[0], rows[-1][1] if rows else ""])))
     rows += [(900, "z" * 700), (901, None), (902, ""), (903, "z" * 130), (904, "ab" * 90), (905, "q" * 99)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string")
-    found = repeats.remove_repeats(docs)
+    found = repeats.remove_repeats(docs, crowd=crowd)
     assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_spans) for r in found.collect()) == brute_force(rows, 100)
 
 
@@ -58,3 +58,22 @@ def test_repeated_and_missing_ids(spark):
     found = sorted((str(r.doc_id), len(r.kept)) for r in repeats.remove_repeats(docs).collect())
     assert found == [("1", 0), ("1", 0), ("5", 0), ("None", len(text))]
     assert repeats.remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_passage_shared_by_a_third_of_all_documents(spark, monkeypatch):
+    rng = random.Random(5)
+    make = lambda n: "".join(rng.choice("abcdefghijk ") for _ in range(n))
+    passage = make(300)
+    rows = [(i, make(150) + (passage if i % 3 == 0 else make(80)) + make(150)) for i in range(240)]
+    largest = []
+    pieces = repeats._edge_pieces
+
+    def counted(docs, unsure, length):
+        largest.append(unsure.groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0)
+        return pieces(docs, unsure, length)
+
+    monkeypatch.setattr(repeats, "_edge_pieces", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.remove_repeats(docs, crowd=20).collect()
+    assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_spans) for r in found) == brute_force(rows, 100)
+    assert max(largest) <= 20
