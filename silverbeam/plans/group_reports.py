@@ -97,6 +97,40 @@ def event_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_reach(read_named(spark, tables_dir, "group_events"), read_named(spark, tables_dir, "members"))
 
 
+def next_groups(members: DataFrame) -> DataFrame:
+    """Which group members joined after each group, how many did, and the median days between the two first joins.
+
+    ``next_group_id`` is null for members who joined no further group. Waits
+    are ranked within each whole day and days by their totals, so the median of
+    a very frequent step is exact though no task has to sort all of its waits.
+    """
+    path = Window.partitionBy("member_id").orderBy("joined", "group_id")
+    wait = (F.lead("joined").over(path) - F.col("joined")).cast("interval second").cast("decimal(18, 6)")
+    steps = first_group_joins(members).select(
+        "group_id", F.lead("group_id").over(path).alias("next_group_id"), (wait * 1_000_000).cast("long").alias("wait")
+    ).withColumn("day", F.expr("wait DIV 86400000000"))
+    step = ["group_id", "next_group_id"]
+    days = steps.groupBy(*step, "day").agg(F.count("*").alias("n"))
+    counts = days.groupBy(*step).agg(F.sum("n").alias("members"))
+    shares = counts.withColumn("share", F.col("members") / F.sum("members").over(Window.partitionBy("group_id")))
+    whole = Window.partitionBy(*step)
+    days = days.where("next_group_id IS NOT NULL").select(
+        *step, "day", (F.sum("n").over(whole.orderBy("day")) - F.col("n")).alias("before"), F.sum("n").over(whole).alias("total")
+    )
+    # Only the days that hold a middle wait are looked into.
+    days = days.withColumn("until", F.lead("before", 1).over(whole.orderBy("day")))
+    days = days.where("before <= total DIV 2 AND coalesce(until, total) >= (total + 1) DIV 2").drop("until")
+    place = F.col("before") + F.row_number().over(Window.partitionBy(*step, "day").orderBy("wait"))
+    middle = steps.join(days, [*step, "day"]).withColumn("place", place).where("place IN ((total + 1) DIV 2, total DIV 2 + 1)")
+    medians = middle.groupBy(*step).agg(F.avg(F.col("wait") / 86_400e6).alias("median_days"))
+    return shares.join(medians, step, "left").select(*step, "members", "share", "median_days")
+
+
+def next_group_joined_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group: the groups its members joined next, how many did, and how soon."""
+    return next_groups(read_named(spark, tables_dir, "members"))
+
+
 # --------------------------------------------------------------------------
 # The same reports in plain SQL, for cross-checking with another engine.
 # --------------------------------------------------------------------------
@@ -146,3 +180,13 @@ reach AS (SELECT event_id, group_id, event_time, yes_rsvp_count,
           FROM held h)
 SELECT *, yes_rsvp_count / nullif(members_then, 0) AS yes_share FROM reach
 """
+
+NEXT_GROUP_JOINED_SQL = f"""
+WITH {_FIRST_JOINS},
+steps AS (SELECT group_id, lead(group_id) OVER path AS next_group_id,
+                 (epoch_us(lead(joined) OVER path) - epoch_us(joined)) / 86400e6 AS days
+          FROM first_joins WINDOW path AS (PARTITION BY member_id ORDER BY joined, group_id))
+SELECT group_id, next_group_id, count(*) AS members, count(*) / sum(count(*)) OVER (PARTITION BY group_id) AS share,
+       median(days) AS median_days
+FROM steps GROUP BY group_id, next_group_id
+"""
