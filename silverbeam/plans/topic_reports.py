@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverbeam.operators.hierarchy import resolve_roots
+from silverbeam.operators.search import search, without_tags, write_index
 from silverbeam.sources.tables import read_named
+from silverbeam.workspace import scratch_folder
+
+
+def group_text_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the names and descriptions of all groups, and list the ten groups that match each topic's name best."""
+    text = F.concat_ws(" ", F.coalesce("group_name", F.lit("")), F.coalesce("description", F.lit("")))
+    groups = read_named(spark, tables_dir, "community_groups").select(F.col("group_id").alias("id"), without_tags(text).alias("text"))
+    path = scratch_folder(spark, "search")
+    write_index(groups, path)
+    topics = read_named(spark, tables_dir, "topics").select(F.col("topic_id").alias("query"), F.col("topic_name").alias("text"))
+    return search(spark, path, topics).select(F.col("query").alias("topic_id"), "rank", F.col("id").alias("group_id"), "score")
 
 
 def topic_popularity_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +112,20 @@ SELECT l.start_id AS topic_id,
   (t.main_topic_id IS NOT NULL) AS broken
 FROM last l JOIN topics t ON t.topic_id = l.cur
 """
+
+GROUP_TEXT_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT group_id, regexp_extract_all(lower(nfc_normalize(regexp_replace(
+               coalesce(group_name, '') || ' ' || coalesce(description, ''), '<[^>]*>', ' ', 'g'))), '[\p{L}\p{Nd}]+') AS words
+    FROM community_groups),
+corpus AS (SELECT count(*) AS texts, avg(len(words)) AS mean_length FROM texts),
+postings AS (SELECT word, group_id, length, count(*) AS f
+             FROM (SELECT group_id, len(words) AS length, unnest(words) AS word FROM texts) GROUP BY ALL),
+known AS (SELECT word, count(*) AS n FROM postings GROUP BY word),
+asked AS (SELECT DISTINCT topic_id, unnest(regexp_extract_all(lower(nfc_normalize(topic_name)), '[\p{L}\p{Nd}]+')) AS word FROM topics),
+scores AS (SELECT topic_id, group_id, round(sum(ln(1 + (texts - n + 0.5) / (n + 0.5)) * 2.2 * f
+                      / (f + 1.2 * (0.25 + 0.75 * length / mean_length))), 6) AS score
+           FROM asked JOIN postings USING (word) JOIN known USING (word), corpus GROUP BY ALL)
+SELECT topic_id, row_number() OVER (PARTITION BY topic_id ORDER BY score DESC, group_id) AS rank, group_id, score
+FROM scores QUALIFY rank <= 10
+"""
