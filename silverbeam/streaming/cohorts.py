@@ -1,112 +1,39 @@
 """First-join cohort counts kept up to date while membership rows stream in.
 
-The earliest join of every (place, member) pair lives in Spark's streaming
-state store (``applyInPandasWithState``), so a micro-batch only touches the
-pairs it contains – the state is never rewritten as a whole. For each pair
-whose earliest join moves to another year (including its first appearance),
-the stateful step emits count deltas: ``-1`` for the old year, ``+1`` for the
-new one. A late row with an earlier join therefore moves the member to the
-earlier year; a later rejoin changes nothing. No watermark is used, so late
+The earliest join of every (place, member) pair is kept in a stored table. A
+micro-batch is reduced to one row per pair and written beside that table (see
+``operators.merge``), so it writes as much as it holds, however many pairs are
+stored. Then the pairs are counted by place and year, and the counts replace
+the output table. A late row with an earlier join therefore moves the member to
+the earlier year; a later rejoin changes nothing. No watermark is used, so late
 rows, however late, are counted.
 
-Before the shuffle, every task reduces its rows to one row per pair
-(``mapInPandas``), so a pair holding a large share of a micro-batch reaches
-the stateful step as a handful of rows.
+An earliest time stays the same when rows come again, so a micro-batch replayed
+after a failure changes nothing. Stream progress is kept in the checkpoint
+folder, so a restart resumes where the stream stopped.
 
-The deltas of a micro-batch are summed per (place, year) and added to a
-small running-totals table, committed together with the micro-batch id; a
-micro-batch replayed after a failure finds its id already committed and is
-not added twice. The output table (place, year, count) is rewritten from the
-totals after every micro-batch. Stream progress and state are kept in the
-checkpoint folder, so a restart resumes where the stream stopped.
+Every micro-batch reads all stored pairs once. Where many small files arrive,
+let a micro-batch take several of them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from silverbeam.functions.filters import exclude_values
-from silverbeam.sinks.tables import current_note, current_slot, write_table
-from silverbeam.sources.tables import read_table
-
-_EPOCH = dt.datetime(1970, 1, 1)
-# Rows a task reduces together before passing them on (bounds task memory).
-LOCAL_REDUCE_ROWS = 200_000
-
-
-def _year(micros: int | None) -> int | None:
-    return None if micros is None else (_EPOCH + dt.timedelta(microseconds=int(micros))).year
-
-
-def _local_reduce(keys: list[str]):
-    """Per task: one row per pair with its earliest join time (``t``, micros)."""
-
-    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = []
-        size = 0
-        for pdf in batches:
-            pending.append(pdf)
-            size += len(pdf)
-            if size >= LOCAL_REDUCE_ROWS:
-                yield _min_per_key(pd.concat(pending), keys)
-                pending, size = [], 0
-        if pending:
-            yield _min_per_key(pd.concat(pending), keys)
-
-    return reduce
-
-
-def _min_per_key(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    out = pdf.groupby(keys, dropna=False, sort=False)["t"].min().reset_index()
-    # Grouping turns NULL keys into NaN; give Spark NULLs back.
-    for k in keys:
-        out[k] = out[k].astype(object).where(out[k].notna(), None)
-    return out
-
-
-def _delta_function(n_places: int):
-    """State: earliest join (micros) of one pair; output: count deltas."""
-
-    def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Group keys arrive as pandas values: a NULL may come as NaN.
-        place = tuple(None if pd.isna(v) else v for v in key[:n_places])
-        member = key[n_places]
-        batch_min = None
-        for pdf in pdfs:
-            t = pdf["t"].dropna()
-            if len(t):
-                m = int(t.min())
-                batch_min = m if batch_min is None else min(batch_min, m)
-        counted = 0 if pd.isna(member) else 1
-        rows = []
-        if state.exists:
-            has_old, old_t = state.get
-            old = old_t if has_old else None
-            new = old if batch_min is None else (batch_min if old is None else min(old, batch_min))
-            if _year(new) != _year(old):
-                rows.append((*place, _year(old), -1, -counted))
-                rows.append((*place, _year(new), 1, counted))
-        else:
-            new = batch_min
-            rows.append((*place, _year(new), 1, counted))
-        state.update((new is not None, new if new is not None else 0))
-        if rows:
-            yield pd.DataFrame(rows, columns=[*(f"p{i}" for i in range(n_places)), "anio", "pairs", "members"])
-
-    return update
+from silverbeam.operators.cohorts import count_by, first_seen
+from silverbeam.operators.merge import merge_batch, read_merged
+from silverbeam.sinks.tables import write_table
 
 
 def start_new_members_stream(
     members_stream: DataFrame,
     by: Sequence[str],
-    totals_path: str,
+    firsts_path: str,
     output_path: str,
     checkpoint: str,
     count_name: str = "count_member",
@@ -115,40 +42,23 @@ def start_new_members_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; the table at ``output_path`` holds
-    (``by``..., anio, ``count_name``) after every micro-batch."""
+    (``by``..., anio, ``count_name``) after every micro-batch.
+
+    ``firsts_path`` is the folder for the earliest join of every pair.
+    """
     by = list(by)
     rows = exclude_values(members_stream, exclude) if exclude else members_stream
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', CAST(joined AS TIMESTAMP_NTZ))")
-    keyed = rows.select(*by, F.col("member_id").cast("string").alias("member_key"), micros.alias("t"))
-    reduced = keyed.mapInPandas(_local_reduce([*by, "member_key"]), keyed.schema).select(
-        *by, F.col("member_key").cast("bigint").alias("member_id"), "t"
-    )
-    place_types = ", ".join(f"p{i} {members_stream.schema[c].dataType.simpleString()}" for i, c in enumerate(by))
-    deltas = reduced.groupBy(*by, "member_id").applyInPandasWithState(
-        _delta_function(len(by)),
-        outputStructType=f"{place_types}, anio int, pairs bigint, members bigint",
-        stateStructType="has_t boolean, t bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    ).select(*[F.col(f"p{i}").alias(c) for i, c in enumerate(by)], "anio", "pairs", "members")
+
+    def earliest(pairs: DataFrame) -> DataFrame:
+        return first_seen(pairs, by)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        note = current_note(totals_path)
-        done = note is not None and int(note.split("=", 1)[1]) >= batch_id
-        if not done:
-            summed = batch.groupBy(*by, "anio").agg(F.sum("pairs").alias("pairs"), F.sum("members").alias("members"))
-            if current_slot(totals_path):
-                summed = read_table(spark, totals_path).unionByName(summed).groupBy(*by, "anio").agg(
-                    F.sum("pairs").alias("pairs"), F.sum("members").alias("members")
-                )
-            write_table(summed.where(F.col("pairs") > 0), totals_path, note=f"batch={batch_id}")
-        totals = read_table(spark, totals_path)
-        write_table(
-            totals.select(*by, "anio", F.col("members").cast("bigint").alias(count_name)), output_path
-        )
+        merge_batch(spark, firsts_path, batch, earliest, batch.columns)
+        firsts = read_merged(spark, firsts_path, earliest)
+        write_table(count_by(firsts.withColumn("anio", F.year("joined")), [*by, "anio"], "member_id", count_name), output_path)
 
-    writer = deltas.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = rows.select(*by, "member_id", "joined").writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:

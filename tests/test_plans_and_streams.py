@@ -163,6 +163,17 @@ def test_cohort_stream_restarts_and_moves_late_earlier_joins(spark, tmp_dir):
     assert ("A", 2011, 1) in want
 
 
+def test_cohort_stream_plans_no_python_for_each_pair(spark, tmp_dir, capsys):
+    source = os.path.join(tmp_dir, "src")
+    _drop_parquet(spark, [(1, 10, "A", "us", "NY", T("2015-03-01 00:00:00"), None)], MEMBER_SCHEMA, source, "p0")
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+    q = start_new_members_stream(stream, ["city"], *(os.path.join(tmp_dir, x) for x in ("firsts", "out", "ckpt")))
+    q.awaitTermination()
+    q.explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_daily_join_and_event_streams_match_batch_results(spark, tmp_dir):
     source = os.path.join(tmp_dir, "src")
     rows = [
