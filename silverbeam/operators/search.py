@@ -50,7 +50,9 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int = 10) -> D
     asked = queries.select("query", F.explode(words_of(F.col("text"))).alias("word")).distinct()
     postings = read_table(spark, f"{path}/postings").join(asked.select("word").distinct(), "word", "left_semi")
     corpus = read_table(spark, f"{path}/texts").agg(F.count("*").alias("texts"), F.avg("length").alias("mean_length"))
-    known = postings.groupBy("word").agg(F.count("*").alias("n")).join(F.broadcast(corpus))
+    known = postings.groupBy("word").agg(F.count("*").alias("n")).select(
+        "word", "n", *(corpus.select(c).scalar().alias(c) for c in corpus.columns)
+    )
     rarity = F.log(1 + (F.col("texts") - F.col("n") + 0.5) / (F.col("n") + 0.5))
     asked = asked.join(known.select("word", rarity.alias("rarity"), "mean_length"), "word")
     f = F.col("occurrences")
