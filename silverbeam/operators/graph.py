@@ -115,41 +115,41 @@ def shared_member_pagerank(
         W(u) = sum_{m in u} (deg(m) - 1)
 
     so each round is two joins with the membership list and two grouped sums.
-    Groups with W = 0 spread their rank evenly over all N groups. Stops when
-    the largest relative change of a rank is below ``tolerance``.
+    Members of a single group link nothing and are left out. Groups with W = 0
+    spread their rank evenly over all N groups; as nothing but such shares
+    reaches them, their ranks are known beforehand.
+
+    Weights are the same in both directions, so the rounds converge along real
+    eigenvalues between ``-damping`` and ``damping``. Chebyshev's recurrence uses
+    that: each round goes beyond the plain step, away from the ranks of the round
+    before the last, and about a quarter of the plain rounds are needed. Stops
+    when the largest relative change of a rank is below ``tolerance``.
     """
     edges = memberships.select(F.col(member).alias("m"), F.col(group).alias("g")).where(
         F.col("m").isNotNull()
-    ).distinct()
-    deg = edges.groupBy("m").agg(F.count(F.lit(1)).alias("deg"))
+    ).distinct().checkpoint()
+    deg = edges.groupBy("m").agg(F.count(F.lit(1)).alias("deg")).where("deg > 1")
     edges = edges.join(deg, "m").checkpoint()
-    node_ids = groups.select(F.col(group).alias("g")).distinct()
-    per_group = edges.groupBy("g").agg(
-        F.count(F.lit(1)).alias("size"), F.sum(F.col("deg") - 1).alias("w_total")
-    )
-    nodes = node_ids.join(per_group, "g", "left").select(
-        "g",
-        F.coalesce("size", F.lit(0)).cast("double").alias("size"),
-        F.coalesce("w_total", F.lit(0)).cast("double").alias("w_total"),
-    )
+    nodes = groups.select(F.col(group).alias("g")).distinct().checkpoint()
+    linked = edges.where(F.col("g").isNotNull()).groupBy("g").agg(
+        F.count(F.lit(1)).cast("double").alias("size"), F.sum(F.col("deg") - 1).cast("double").alias("w_total")
+    ).checkpoint()
+    edges = edges.select("m", "g")
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("g").alias(group), F.lit(0.0).alias("rank"))
-    state = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    while True:
-        x = state.select("g", F.when(F.col("w_total") > 0, F.col("rank") / F.col("w_total")).otherwise(0.0).alias("x"))
+    # What a group has without its links; all that a group without any has.
+    base = (1 - damping) / (n - damping * (n - linked.count()))
+    state = linked.select("*", F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("old"))
+    step, delta = 1.0, 1.0
+    while delta >= tolerance:
+        x = state.select("g", (F.col("rank") / F.col("w_total")).alias("x"))
         s = edges.join(x, "g").groupBy("m").agg(F.sum("x").alias("s"))
         inflow = edges.join(s, "m").groupBy("g").agg(F.sum("s").alias("inflow"))
-        dangling = state.where(F.col("w_total") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new_rank = (1 - damping) / n + damping * (
-            F.coalesce(F.col("inflow"), F.lit(0.0))
-            - F.col("size") * F.when(F.col("w_total") > 0, F.col("rank") / F.col("w_total")).otherwise(0.0)
-            + dangling / n
-        )
-        nxt = state.join(inflow, "g", "left").select(
-            "g", "size", "w_total", new_rank.alias("rank"), F.col("rank").alias("old")
+        plain = base + damping * (F.col("inflow") - F.col("size") * F.col("rank") / F.col("w_total"))
+        state = state.join(inflow, "g").select(
+            "g", "size", "w_total", (step * (plain - F.col("old")) + F.col("old")).alias("rank"), F.col("rank").alias("old")
         ).checkpoint()
-        delta = nxt.select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        state = nxt.drop("old")
-        if delta is not None and delta < tolerance:
-            return state.select(F.col("g").alias(group), "rank")
+        delta = state.select(F.max(F.abs(F.col("rank") - F.col("old")) / F.abs("rank"))).first()[0] or 0.0
+        step = 1 / (1 - damping**2 * step / (2 if step == 1 else 4))
+    return nodes.join(state, "g", "left").select(F.col("g").alias(group), F.coalesce("rank", F.lit(base)).alias("rank"))
