@@ -67,6 +67,30 @@ def test_recommendations_cover_large_ids_and_groups_without_known_members(spark,
     assert {m: set(r.group_id) for m, r in recs.groupby("member_id")} == {m: groups - own for m, own in joined.items()}
 
 
+@pytest.mark.parametrize("few_rows", [True, False])
+def test_recommended_groups_are_looked_up_without_a_shuffle_when_few_ranks_matter(spark, tmp_dir, monkeypatch, few_rows):
+    if not few_rows:
+        monkeypatch.setattr(models, "BROADCAST_ROWS", 0)
+    # Member 0 has joined all groups but the last, the others two each.
+    rows = [(0, g) for g in range(39)] + [(m, g % 40) for m in range(1, 30) for g in (m, 3 * m + 1)]
+    members = spark.createDataFrame(rows, "member_id long, group_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recs = models.group_recommendation(members, tmp_dir, k=3, segments=2).predictions
+        plan = recs._jdf.queryExecution().executedPlan().toString()
+        found = recs.toPandas()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("BroadcastHashJoin" in plan) == few_rows
+    joined = set(rows)
+    n_groups = len({g for _, g in rows})
+    assert not joined & set(zip(found.member_id, found.group_id))
+    for member, own in found.groupby("member_id"):
+        free = n_groups - len({g for m, g in joined if m == member})
+        assert sorted(own["rank"]) == list(range(1, min(3, free) + 1)) and own.group_id.is_unique
+
+
 def test_churn_probabilities(spark, sf, tmp_dir):
     members = spark.read.parquet(os.path.join(sf, "members.parquet"))
     run = models.member_churn_classifier(members, tmp_dir)
